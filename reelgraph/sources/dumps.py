@@ -64,7 +64,6 @@ def scan_tsv(spark: SparkSession, path: str | list[str], columns: dict[str, T.Da
         .option("escape", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .csv(path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgraph.operators import collaborations as collab
 from reelgraph.operators import graph_search as gs
+from reelgraph.operators import network
 from reelgraph.operators import pairs
 from reelgraph.operators import people as ppl
 from reelgraph.plans.catalog_jobs import load_graph
@@ -207,3 +208,13 @@ def person_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names held by more than one person."""
     return ppl.shared_names(load_graph(spark, data_dir).people)
+
+
+def separation_degrees(spark: SparkSession, data_dir: str, seed: str = DEFAULT_PERSON) -> DataFrame:
+    """Fewest shared-movie links from a seed person to everyone reachable."""
+    return network.separation_degrees(load_graph(spark, data_dir), seed)
+
+
+def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of people joined by shared movies, with their sizes."""
+    return network.collaboration_components(load_graph(spark, data_dir))

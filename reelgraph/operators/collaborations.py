@@ -127,12 +127,13 @@ def collaborator_counts(graph: Graph) -> DataFrame:
     )
 
 
-def approx_distinct_collaborators(graph: Graph, relative_sd: float = 0.02) -> DataFrame:
+def approx_distinct_collaborators(graph: Graph, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of each person's distinct collaborators.
 
     No distinct pass over the pairs is needed: the sketch absorbs repeats and is
-    merged map-side.  ``relative_sd`` 0.02 gives about 1.6% standard error, and
-    small counts come out near exact.
+    merged map-side.  ``relative_sd`` 0.01 (16384 registers) gives under 1%
+    standard error, and counts up to a few hundred come from linear counting,
+    within one or two of exact.
     """
     est = linked_pairs(graph.credits).groupBy("a").agg(F.approx_count_distinct("b", relative_sd).alias("collaborators"))
     return (

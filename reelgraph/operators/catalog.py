@@ -12,17 +12,18 @@ the type and vote filters into the Parquet scans and prunes every unused column.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions.cleaning import (
     is_int_text,
-    null_marker_to_null,
-    parse_int_text,
-    split_list,
-    strip_double_quotes,
+    null_marker_to_null_sql,
+    parse_int_text_sql,
+    split_list_sql,
+    sql_string,
+    strip_double_quotes_sql,
 )
 from reelgraph.schemas import NULL_MARKER
 
@@ -32,23 +33,56 @@ MOVIE_TITLE_TYPE = "movie"
 MIN_VOTES = 1000
 
 
-@dataclass(frozen=True)
+Part = DataFrame | Callable[[], DataFrame]
+
+
+def _deferred(part: Part) -> Callable[[], DataFrame]:
+    """A function returning ``part``, or ``part()`` planned once on first use."""
+    if isinstance(part, DataFrame):
+        return lambda: part
+    planned: list[DataFrame] = []
+
+    def get() -> DataFrame:
+        if not planned:
+            planned.append(part())
+        return planned[0]
+
+    return get
+
+
 class Graph:
-    """The person-to-movie graph as three DataFrames."""
+    """The person-to-movie graph as three DataFrames.
+
+    Each table is a DataFrame or a function that plans it; a planned table is
+    kept, and a query touching only movies never plans people or credits.
+    """
+
+    def __init__(self, movies: Part, people: Part, credits: Part):
+        self._movies = _deferred(movies)
+        self._people = _deferred(people)
+        self._credits = _deferred(credits)
 
-    movies: DataFrame
-    people: DataFrame
-    credits: DataFrame
+    @property
+    def movies(self) -> DataFrame:
+        return self._movies()
+
+    @property
+    def people(self) -> DataFrame:
+        return self._people()
+
+    @property
+    def credits(self) -> DataFrame:
+        return self._credits()
 
 
 def filter_titles(title_basics: DataFrame, title_type: str = MOVIE_TITLE_TYPE) -> DataFrame:
     """Titles of one exact type (case matters); adult titles are not filtered."""
-    return title_basics.where(F.col("titleType") == F.lit(title_type))
+    return title_basics.where(f"titleType = {sql_string(title_type)}")
 
 
 def filter_min_votes(ratings: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """Ratings rows with at least ``min_votes`` votes."""
-    return ratings.where(F.col("numVotes") >= F.lit(min_votes))
+    return ratings.where(f"numVotes >= {int(min_votes)}")
 
 
 def type_titles(titles: DataFrame) -> DataFrame:
@@ -58,12 +92,12 @@ def type_titles(titles: DataFrame) -> DataFrame:
     are integers where the text is a signed integer, else null; genres split on
     commas in stored order.
     """
-    return titles.select(
+    return titles.selectExpr(
         "tconst",
-        null_marker_to_null("primaryTitle").alias("primaryTitle"),
-        parse_int_text("startYear").alias("startYear"),
-        parse_int_text("runtimeMinutes").alias("runtimeMinutes"),
-        split_list(null_marker_to_null("genres")).alias("genres"),
+        f"{null_marker_to_null_sql('primaryTitle')} AS primaryTitle",
+        f"{parse_int_text_sql('startYear')} AS startYear",
+        f"{parse_int_text_sql('runtimeMinutes')} AS runtimeMinutes",
+        f"{split_list_sql(null_marker_to_null_sql('genres'))} AS genres",
     )
 
 
@@ -87,13 +121,13 @@ def build_movies(
 
 def clean_principals(title_principals: DataFrame) -> DataFrame:
     """Credit rows with every double quote deleted from the text columns."""
-    return title_principals.select(
-        strip_double_quotes("tconst").alias("tconst"),
-        F.col("ordering"),
-        strip_double_quotes("nconst").alias("nconst"),
-        strip_double_quotes("category").alias("category"),
-        strip_double_quotes("job").alias("job"),
-        strip_double_quotes("characters").alias("characters"),
+    return title_principals.selectExpr(
+        f"{strip_double_quotes_sql('tconst')} AS tconst",
+        "ordering",
+        f"{strip_double_quotes_sql('nconst')} AS nconst",
+        f"{strip_double_quotes_sql('category')} AS category",
+        f"{strip_double_quotes_sql('job')} AS job",
+        f"{strip_double_quotes_sql('characters')} AS characters",
     )
 
 
@@ -102,7 +136,8 @@ def kept_credits(title_principals: DataFrame, movies: DataFrame, roles: tuple[st
 
     A semi-join, so a movie is never multiplied; repeated credit rows stay.
     """
-    principals = clean_principals(title_principals).where(F.col("category").isin(list(roles)))
+    wanted = ", ".join(sql_string(r) for r in roles)
+    principals = clean_principals(title_principals).where(f"category IN ({wanted})")
     return principals.join(movies.select("tconst"), "tconst", "left_semi")
 
 
@@ -114,11 +149,11 @@ def build_people(name_basics: DataFrame, kept: DataFrame) -> DataFrame:
     large share of all credits does not overload one task.
     """
     credited = kept.select("nconst").distinct()
-    return name_basics.join(credited, "nconst", "left_semi").select(
+    return name_basics.join(credited, "nconst", "left_semi").selectExpr(
         "nconst",
-        null_marker_to_null("primaryName").alias("primaryName"),
-        split_list(null_marker_to_null("primaryProfession")).alias("primaryProfession"),
-        split_list(null_marker_to_null("knownForTitles")).alias("knownForTitles"),
+        f"{null_marker_to_null_sql('primaryName')} AS primaryName",
+        f"{split_list_sql(null_marker_to_null_sql('primaryProfession'))} AS primaryProfession",
+        f"{split_list_sql(null_marker_to_null_sql('knownForTitles'))} AS knownForTitles",
     )
 
 
@@ -129,12 +164,12 @@ def build_credits(kept: DataFrame, name_basics: DataFrame) -> DataFrame:
     name dump equals a semi-join with the people vertices.
     """
     names = name_basics.select("nconst")
-    return kept.join(names, "nconst", "left_semi").select(
+    return kept.join(names, "nconst", "left_semi").selectExpr(
         "tconst",
         "ordering",
         "nconst",
         "category",
-        null_marker_to_null("characters").alias("characters"),
+        f"{null_marker_to_null_sql('characters')} AS characters",
     )
 
 
@@ -166,16 +201,23 @@ def invalid_title_numbers(title_basics: DataFrame) -> DataFrame:
 
 
 def build_graph(
-    title_basics: DataFrame,
-    title_ratings: DataFrame,
-    title_principals: DataFrame,
-    name_basics: DataFrame,
+    title_basics: Part,
+    title_ratings: Part,
+    title_principals: Part,
+    name_basics: Part,
     min_votes: int = MIN_VOTES,
     roles: tuple[str, ...] = EDGE_ROLES,
 ) -> Graph:
-    """The whole cleaning cascade as one lazy plan."""
-    movies = build_movies(title_basics, title_ratings, min_votes)
-    kept = kept_credits(title_principals, movies, roles)
-    people = build_people(name_basics, kept)
-    credits = build_credits(kept, name_basics)
-    return Graph(movies=movies, people=people, credits=credits)
+    """The whole cleaning cascade as one lazy plan.
+
+    Each dump may be a DataFrame or a function that reads it; a dump is read,
+    and a table planned, only when a query uses it.
+    """
+    basics, ratings, principals, names = map(_deferred, (title_basics, title_ratings, title_principals, name_basics))
+    movies = _deferred(lambda: build_movies(basics(), ratings(), min_votes))
+    kept = _deferred(lambda: kept_credits(principals(), movies(), roles))
+    return Graph(
+        movies=movies,
+        people=lambda: build_people(names(), kept()),
+        credits=lambda: build_credits(kept(), names()),
+    )

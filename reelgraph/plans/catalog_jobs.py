@@ -23,9 +23,9 @@ def read_dumps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> catalog.Graph:
-    """The cleaned graph as one lazy plan over the raw dumps."""
-    d = read_dumps(spark, data_dir)
-    return catalog.build_graph(d["title_basics"], d["title_ratings"], d["title_principals"], d["name_basics"])
+    """The cleaned graph as one lazy plan over the raw dumps; each dump is read
+    only if a query uses a table built from it."""
+    return catalog.build_graph(*[(lambda name=name: read_dump(spark, data_dir, name)) for name in DUMPS])
 
 
 def build_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,16 @@ from reelgraph.schemas import DUMP_COLUMNS
 
 
 def select_declared(df: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:
-    """Projects the declared columns by name and casts them to their types."""
+    """Projects the declared columns by name and casts them to their types.
+
+    The casts are one SQL projection, planned in a single call to Spark.
+    """
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"input lacks declared columns {missing}")
-    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in columns.items()])
+    return df.selectExpr(
+        *[f"CAST(`{name}` AS {dtype.simpleString()}) AS `{name}`" for name, dtype in columns.items()]
+    )
 
 
 def read_dump(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:

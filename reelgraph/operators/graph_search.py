@@ -222,27 +222,37 @@ def subgraph_nodes(paths: DataFrame, graph: Graph) -> DataFrame:
     """Distinct vertices on person-search paths, captioned for drawing.
 
     The caption is the person's name or the movie's title, or the id when that
-    is null.
+    is null.  ``paths`` is read once: each path gives its three vertices through
+    one ``inline``.  A person search keeps at most its limit of paths, so the
+    wanted ids are broadcast to pick their captions out of the vertex tables.
     """
-    person_ids = paths.select("seed", F.col("seed_nconst").alias("id")).unionByName(
-        paths.select("seed", F.col("other_nconst").alias("id"))
+    ids = paths.selectExpr(
+        "seed",
+        "inline(array("
+        "named_struct('id', seed_nconst, 'label', 'Person'), "
+        "named_struct('id', other_nconst, 'label', 'Person'), "
+        "named_struct('id', tconst, 'label', 'Movie')))",
+    ).distinct()
+    vertices = graph.people.selectExpr("nconst AS id", "'Person' AS label", "primaryName AS name").unionByName(
+        graph.movies.selectExpr("tconst AS id", "'Movie' AS label", "primaryTitle AS name")
     )
-    persons = (
-        person_ids.distinct()
-        .join(graph.people.select(F.col("nconst").alias("id"), "primaryName"), "id", "left")
-        .select("seed", "id", F.lit("Person").alias("label"), F.coalesce("primaryName", "id").alias("caption"))
-    )
-    movies = (
-        paths.select("seed", F.col("tconst").alias("id"))
+    captions = vertices.join(F.broadcast(ids.select("id", "label").distinct()), ["id", "label"], "left_semi")
+    return (
+        ids.join(captions, ["id", "label"], "left")
+        .selectExpr("seed", "id", "label", "coalesce(name, id) AS caption")
         .distinct()
-        .join(graph.movies.select(F.col("tconst").alias("id"), "primaryTitle"), "id", "left")
-        .select("seed", "id", F.lit("Movie").alias("label"), F.coalesce("primaryTitle", "id").alias("caption"))
     )
-    return persons.unionByName(movies)
 
 
 def subgraph_edges(paths: DataFrame) -> DataFrame:
-    """Distinct credits used by person-search paths, each once."""
-    first = paths.select("seed", F.col("seed_nconst").alias("startNode"), F.col("tconst").alias("endNode"), F.col("seed_ordering").alias("ordering"))
-    second = paths.select("seed", F.col("other_nconst").alias("startNode"), F.col("tconst").alias("endNode"), F.col("other_ordering").alias("ordering"))
-    return first.unionByName(second).distinct().withColumn("type", F.lit(EDGE_TYPE))
+    """Distinct credits used by person-search paths, each once; ``paths`` is read once."""
+    return (
+        paths.selectExpr(
+            "seed",
+            "inline(array("
+            "named_struct('startNode', seed_nconst, 'endNode', tconst, 'ordering', seed_ordering), "
+            "named_struct('startNode', other_nconst, 'endNode', tconst, 'ordering', other_ordering)))",
+        )
+        .distinct()
+        .withColumn("type", F.lit(EDGE_TYPE))
+    )

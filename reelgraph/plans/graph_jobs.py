@@ -15,7 +15,7 @@ from reelgraph.operators import network
 from reelgraph.operators import pairs
 from reelgraph.operators import people as ppl
 from reelgraph.plans.catalog_jobs import load_graph
-from reelgraph.session import warehouse_dir
+from reelgraph.session import shared_dir, warehouse_dir
 from reelgraph import schemas
 from reelgraph.sources.reports import read_report, write_report
 
@@ -71,17 +71,24 @@ def person_neighborhood_all(spark: SparkSession, data_dir: str, limit: int = gs.
     return gs.person_neighborhood_all(load_graph(spark, data_dir), limit)
 
 
-def subgraph_nodes(spark: SparkSession, data_dir: str, name: str | None = None, limit: int = gs.DEFAULT_PATH_LIMIT) -> DataFrame:
-    """Vertices of the person-search subgraph, captioned for drawing."""
+def _search_paths(spark: SparkSession, data_dir: str, name: str | None, limit: int):
+    """The person search's paths, at most ``limit`` rows, checkpointed to the
+    shared folder once so both subgraph tables read them without searching again."""
     g = load_graph(spark, data_dir)
+    shared_dir(spark)
     paths = gs.person_neighborhood(g, name if name is not None else gs.name_of(g.people, DEFAULT_PERSON), limit)
+    return g, paths.checkpoint()
+
+
+def subgraph_nodes(spark: SparkSession, data_dir: str, name: str | None = None, limit: int = gs.DEFAULT_PATH_LIMIT) -> DataFrame:
+    """Vertices of the person-search subgraph, captioned for drawing."""
+    g, paths = _search_paths(spark, data_dir, name, limit)
     return gs.subgraph_nodes(paths, g)
 
 
 def subgraph_edges(spark: SparkSession, data_dir: str, name: str | None = None, limit: int = gs.DEFAULT_PATH_LIMIT) -> DataFrame:
     """Edges of the person-search subgraph, each credit once."""
-    g = load_graph(spark, data_dir)
-    paths = gs.person_neighborhood(g, name if name is not None else gs.name_of(g.people, DEFAULT_PERSON), limit)
+    _, paths = _search_paths(spark, data_dir, name, limit)
     return gs.subgraph_edges(paths)
 
 

@@ -169,7 +169,7 @@ def best_genre_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's best genre, stored as one CSV report sorted by name."""
     report = ppl.best_genre_per_person(load_graph(spark, data_dir))
     path = f"{warehouse_dir(spark, data_dir)}/reports/best_genre_per_person"
-    write_report(report, path, ["person"])
+    write_report(report, path, ["person"], single_file=False)
     return read_report(spark, path, schemas.BEST_GENRE_REPORT_DDL)
 
 

@@ -64,8 +64,15 @@ def ingest_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     graph = load_graph(spark, data_dir)
     root = f"{warehouse_dir(spark, data_dir)}/graph"
-    counts = []
-    for name, df in (("movies", graph.movies), ("people", graph.people), ("credits", graph.credits)):
-        _, rows = save_table(df, root, name)
-        counts.append((name, rows))
-    return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
+    _, movie_rows = save_table(graph.movies, root, "movies")
+    credits_path, credit_rows = save_table(graph.credits, root, "credits")
+    # A person is kept exactly when the stored credits name them, so people are
+    # picked from the name dump by the stored credits' ids rather than by
+    # cleaning the raw credit dump a second time.
+    stored_credits = spark.read.parquet(credits_path)
+    people = catalog.build_people(read_dump(spark, data_dir, "name_basics"), stored_credits)
+    _, people_rows = save_table(people, root, "people")
+    return spark.createDataFrame(
+        [("movies", movie_rows), ("people", people_rows), ("credits", credit_rows)],
+        "table_name STRING, row_count BIGINT",
+    )

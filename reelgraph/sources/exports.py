@@ -35,7 +35,9 @@ def export_dump_csv(df: DataFrame, path: str) -> int:
 
 
 def number_rows(df: DataFrame, key: str, within: list[str], blocks: int = DEFAULT_BLOCKS) -> DataFrame:
-    """Adds ``position``: the 0-based index of each row in (key, *within) order.
+    """Adds ``position``, the 0-based index of each row in (key, *within) order,
+    and ``row_count``, the number of rows (the sum of the block totals, so the
+    input is not counted in a pass of its own).
 
     1. Count rows per key.
     2. Range-partition the keys into ``blocks`` ordered blocks and freeze the
@@ -53,17 +55,21 @@ def number_rows(df: DataFrame, key: str, within: list[str], blocks: int = DEFAUL
     shared_dir(spark)
     blocked = blocked.checkpoint(eager=True)
     totals = blocked.groupBy("block").agg(F.sum("n").alias("block_n"))
+    by_block = Window.orderBy("block")
     offsets = totals.select(
         "block",
-        (F.sum("block_n").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, 0)) - F.col("block_n")).alias(
+        (F.sum("block_n").over(by_block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("block_n")).alias(
             "block_offset"
         ),
+        F.sum("block_n").over(by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(
+            "row_count"
+        ),
     )
     in_block = Window.partitionBy("block").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     starts = (
         blocked.join(offsets, "block")
         .withColumn("key_start", F.col("block_offset") + F.sum("n").over(in_block) - F.col("n"))
-        .select(key, "key_start")
+        .select(key, "key_start", "row_count")
     )
     in_key = Window.partitionBy(key).orderBy(*within)
     return df.join(starts, key).withColumn("position", F.col("key_start") + F.row_number().over(in_key) - F.lit(1)).drop(
@@ -76,10 +82,9 @@ def split_parts(df: DataFrame, key: str, within: list[str], parts: int = DEFAULT
     (key, *within) order, the last part taking the remainder (all rows when
     there are fewer rows than parts)."""
     numbered = number_rows(df, key, within)
-    total = df.select(F.count(F.lit(1))).scalar()
-    size = F.floor(total / F.lit(parts))
+    size = F.floor(F.col("row_count") / F.lit(parts))
     part = F.when(size == 0, F.lit(parts)).otherwise(F.least(F.floor(F.col("position") / size), F.lit(parts - 1)) + 1)
-    return numbered.withColumn("part", part.cast("int")).drop("position")
+    return numbered.withColumn("part", part.cast("int")).drop("position", "row_count")
 
 
 def write_parts(df: DataFrame, path: str, order_by: list[str]) -> None:

@@ -37,7 +37,8 @@ def null_marker_to_null_sql(expr: str) -> str:
 
 
 def strip_double_quotes_sql(expr: str) -> str:
-    return f"translate({expr}, '\"', '')"
+    # replace() works on the UTF-8 bytes; translate() would decode every value.
+    return f"replace({expr}, '\"', '')"
 
 
 def parse_int_text_sql(expr: str) -> str:
@@ -64,7 +65,7 @@ def strip_double_quotes(c: str | Column) -> Column:
     """Deletes every double-quote character: ``["Self"]`` becomes ``[Self]``."""
     if isinstance(c, str):
         return F.expr(strip_double_quotes_sql(sql_name(c)))
-    return F.translate(c, '"', "")
+    return F.replace(c, F.lit('"'), F.lit(""))
 
 
 def parse_int_text(c: str | Column) -> Column:

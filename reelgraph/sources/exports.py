@@ -37,21 +37,23 @@ def export_dump_csv(df: DataFrame, path: str) -> int:
 def number_rows(df: DataFrame, key: str, within: list[str], blocks: int = DEFAULT_BLOCKS) -> DataFrame:
     """Adds ``position``, the 0-based index of each row in (key, *within) order,
     and ``row_count``, the number of rows (the sum of the block totals, so the
-    input is not counted in a pass of its own).
+    input is not counted in a pass of its own).  The ordering columns must not
+    be null.
 
-    1. Count rows per key.
-    2. Range-partition the keys into ``blocks`` ordered blocks and freeze the
+    1. Count rows per distinct ordering value (key, *within).
+    2. Range-partition those values into ``blocks`` ordered blocks and freeze the
        assignment with a reliable checkpoint (a retried task sees the same blocks).
     3. Prefix-sum the block totals (one row per block) into block offsets.
-    4. Inside a block, prefix-sum the key counts to get each key's first position.
-    5. Number rows within a key by the ``within`` columns.
-    Only per-key counts move through the block windows; rows themselves are
-    numbered within their key.  Rows equal in every ordering column are copies
-    and may take their positions in any order.
+    4. Inside a block, prefix-sum the counts to get each value's first position.
+    5. Number the rows sharing one ordering value, which are copies.
+    Only counts move through the block windows.  Rows are numbered only among
+    copies of one row, so a key holding a large share of all rows (a movie with
+    a huge cast) is still spread over many tasks.
     """
     spark = df.sparkSession
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    blocked = counts.repartitionByRange(blocks, key).withColumn("block", F.spark_partition_id())
+    order = [key, *within]
+    counts = df.groupBy(*order).agg(F.count(F.lit(1)).alias("n"))
+    blocked = counts.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id())
     shared_dir(spark)
     blocked = blocked.checkpoint(eager=True)
     totals = blocked.groupBy("block").agg(F.sum("n").alias("block_n"))
@@ -65,15 +67,17 @@ def number_rows(df: DataFrame, key: str, within: list[str], blocks: int = DEFAUL
             "row_count"
         ),
     )
-    in_block = Window.partitionBy("block").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     starts = (
         blocked.join(offsets, "block")
-        .withColumn("key_start", F.col("block_offset") + F.sum("n").over(in_block) - F.col("n"))
-        .select(key, "key_start", "row_count")
+        .withColumn("value_start", F.col("block_offset") + F.sum("n").over(in_block) - F.col("n"))
+        .select(*order, "value_start", "row_count")
     )
-    in_key = Window.partitionBy(key).orderBy(*within)
-    return df.join(starts, key).withColumn("position", F.col("key_start") + F.row_number().over(in_key) - F.lit(1)).drop(
-        "key_start"
+    copies = Window.partitionBy(*order).orderBy(*order)
+    return (
+        df.join(starts, order)
+        .withColumn("position", F.col("value_start") + F.row_number().over(copies) - F.lit(1))
+        .drop("value_start")
     )
 
 

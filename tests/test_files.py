@@ -46,3 +46,12 @@ def test_parts_are_contiguous_and_sized(spark):
 def test_fewer_rows_than_parts_go_to_the_last(spark):
     df = spark.createDataFrame([("tt1", 1), ("tt2", 1)], "tconst STRING, ordering INT")
     assert {r.part for r in split_parts(df, "tconst", ["ordering"]).collect()} == {10}
+
+
+def test_parts_with_one_movie_holding_most_rows(spark):
+    rows = [("tt500", o) for o in range(1, 61)] + [("tt500", 7)] * 5 + [(f"tt{t:03d}", 1) for t in range(20)]
+    df = spark.createDataFrame(rows, "tconst STRING, ordering INT")
+    got = Counter((r.tconst, r.ordering, r.part) for r in split_parts(df, "tconst", ["ordering"]).collect())
+    ordered, size = sorted(rows), len(rows) // 10
+    want = Counter((t, o, min(i // size, 9) + 1) for i, (t, o) in enumerate(ordered))
+    assert got == want

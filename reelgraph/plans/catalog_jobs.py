@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelgraph.operators import catalog
 from reelgraph.session import warehouse_dir
 from reelgraph.sources.dumps import read_dump
-from reelgraph.sources.tables import save_table
+from reelgraph.sources.tables import load_table, save_table
 
 DUMPS = ("title_basics", "title_ratings", "title_principals", "name_basics")
 
@@ -76,3 +76,14 @@ def ingest_graph(spark: SparkSession, data_dir: str) -> DataFrame:
         [("movies", movie_rows), ("people", people_rows), ("credits", credit_rows)],
         "table_name STRING, row_count BIGINT",
     )
+
+
+def stored_graph(spark: SparkSession, data_dir: str) -> catalog.Graph:
+    """The graph as last committed by ``ingest_graph`` for this input.
+
+    Queries run on it skip the cleaning cascade and read narrow Parquet tables.
+    Each table is located when first used; a table never committed raises
+    ``FileNotFoundError``.
+    """
+    root = f"{warehouse_dir(spark, data_dir)}/graph"
+    return catalog.Graph(*[(lambda name=name: load_table(spark, root, name)) for name in ("movies", "people", "credits")])

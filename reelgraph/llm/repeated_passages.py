@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgraph.llm.text_blocks import Block, ragged, text_blocks, window_hashes, words
+from reelgraph.llm.text_blocks import Block, mix, ragged, text_blocks, window_hashes, words
 
 WINDOW_WORDS = 13
 
@@ -58,22 +58,23 @@ def shared_in_block(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np
     return later, shared
 
 
-def _batch(places: np.ndarray, hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-    """One row per window: its hash, document, first word, and what the block knows of it."""
-    later, shared = shared_in_block(hashes, ids[rows[places]])
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(hashes.view(np.int64)),
-            pa.array(ids[rows[places]]),
-            pa.array((places - starts[rows[places]]).astype(np.int32)),
-            pa.array(later),
-            pa.array(shared),
-        ],
-        ["window", "id", "place", "later", "shared"],
-    )
+# ``place`` is four times the window's first word, plus 2 if an earlier document of the same
+# block has the window, plus 1 if any other does.  Three numbers a row keep the shuffle small.
+WINDOWS = "window long, id long, place long"
+PLACE, LATER, SHARED = "shiftright(place, 2)", "(place & 2) > 0", "(place & 1) > 0"
 
 
-WINDOWS = "window long, id long, place int, later boolean, shared boolean"
+def _batch(places: np.ndarray, hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """One row per window: its hash, document and place.
+
+    Where the block has settled a window, a hash of its own spreads the row over all tasks.
+    """
+    rows = rows[places]
+    later, shared = shared_in_block(hashes, ids[rows])
+    own = mix(ids[rows].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + places.astype(np.uint64))
+    marked = (places - starts[rows]) * 4 + later * 2 + shared
+    hashes = np.where(later, own, hashes).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids[rows]), pa.array(marked)], ["window", "id", "place"])
 
 
 def _row_places(block: Block, name: str, starts: np.ndarray) -> np.ndarray:
@@ -125,11 +126,6 @@ def full_windows(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(find, WINDOWS)
 
 
-def _same_window() -> Window:
-    """Equal windows together, but those that their own task has settled apart from them."""
-    return Window.partitionBy("window", F.when(F.col("later"), F.col("id")))
-
-
 def without_passages(docs: DataFrame, width: int) -> DataFrame:
     """The texts without the words covered by windows that begin at ``places``."""
 
@@ -170,11 +166,13 @@ def remove_repeated_passages(
     rows = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")
     )
-    others = F.min("id").over(_same_window()) != F.max("id").over(_same_window())
-    short = half_windows(rows, width).select("id", "place", (F.col("shared") | others).alias("repeated"))
-    short = short.where("repeated").groupBy("id").agg(F.collect_set("place").alias("places"))
-    earlier = F.min("id").over(_same_window()) < F.col("id")
-    long = full_windows(rows.join(short, "id"), width).select("id", "place", (F.col("later") | earlier).alias("repeated"))
-    long = long.where("repeated").groupBy("id").agg(F.collect_set("place").alias("places"))
+    first, last = (end("id").over(Window.partitionBy("window")) for end in (F.min, F.max))
+
+    def by_document(windows: DataFrame, repeated: Column) -> DataFrame:
+        found = windows.select("id", F.expr(PLACE).cast("int").alias("place"), repeated.alias("repeated"))
+        return found.where("repeated").groupBy("id").agg(F.collect_set("place").alias("places"))
+
+    short = by_document(half_windows(rows, width), F.expr(SHARED) | (first != last))
+    long = by_document(full_windows(rows.join(short, "id"), width), F.expr(LATER) | (first < F.col("id")))
     found = without_passages(rows.join(long, "id", "left"), width)
     return found.select(F.col("id").alias(id_col), "n_words", "n_removed", F.col("text").cast("string").alias("text"))

@@ -6,6 +6,8 @@ windows, and only few of them: every full window is represented by the one of it
 half-length windows with the smallest hash, which copies of a passage choose alike.  Full
 windows are built only where that one repeats.
 
+Texts that repeat an earlier one word for word are settled before any full window is built.
+
 Equal windows of one task are reduced to the smallest document before the shuffle, so a
 passage that very many documents share reaches its group as one row per task.
 """
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgraph.llm.documents import saved
 from reelgraph.llm.text_blocks import Block, mix, ragged, text_blocks, window_hashes, words
 
 WINDOW_WORDS = 13
@@ -77,11 +80,33 @@ def _batch(places: np.ndarray, hashes: np.ndarray, ids: np.ndarray, starts: np.n
     return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids[rows]), pa.array(marked)], ["window", "id", "place"])
 
 
-def _row_places(block: Block, name: str, starts: np.ndarray) -> np.ndarray:
-    """Word places listed per row, as places in the block."""
+def word_sequences(docs: DataFrame) -> DataFrame:
+    """The length of each text in words and a hash of all of them in order."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text"):
+            found = words(block)
+            places = np.arange(len(found.hashes)) - found.starts[found.rows()]
+            sums = np.concatenate([[0], np.cumsum(mix(found.hashes + mix(places.astype(np.uint64))))]).astype(np.uint64)
+            prints = np.diff(sums[found.starts]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(found.counts()), pa.array(prints)], ["id", "n_words", "print"])
+
+    return docs.mapInArrow(sign, "id long, n_words long, print long")
+
+
+def later_copies(docs: DataFrame, width: int) -> DataFrame:
+    """Ids of texts of ``width`` words or more that an earlier document has word for word."""
+    signed = saved(word_sequences(docs).where(F.col("n_words") >= width))
+    first = signed.groupBy("n_words", "print").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return signed.join(first, ["n_words", "print"]).where("id <> first").select("id").distinct()
+
+
+def _row_places(block: Block, name: str, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word places listed per row, as places in the block; and the rows that list a place below 0."""
     lists = block.column(name)
     sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    return lists.flatten().to_numpy(zero_copy_only=False) + np.repeat(starts[:-1], sizes)
+    rows, places = np.repeat(np.arange(len(block)), sizes), lists.flatten().to_numpy(zero_copy_only=False)
+    return (places + starts[rows])[places >= 0], rows[places < 0]
 
 
 def half_windows(docs: DataFrame, width: int) -> DataFrame:
@@ -117,7 +142,7 @@ def full_windows(docs: DataFrame, width: int) -> DataFrame:
             left = found.starts[rows + 1] - np.arange(len(rows))
             parts, least, fits = representatives(found.hashes, left, width)
             repeated = np.full(len(parts), np.iinfo(np.uint64).max, np.uint64)
-            places = _row_places(block, "places", found.starts)
+            places, _ = _row_places(block, "places", found.starts)
             repeated[places] = parts[places]
             extended = fits & (sliding(np.minimum, repeated, width - width // 2 + 1) == least)
             places = np.flatnonzero(extended)
@@ -127,15 +152,20 @@ def full_windows(docs: DataFrame, width: int) -> DataFrame:
 
 
 def without_passages(docs: DataFrame, width: int) -> DataFrame:
-    """The texts without the words covered by windows that begin at ``places``."""
+    """The texts without the words covered by windows that begin at ``places``.
+
+    A place below 0 stands for every window of the text.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             found = words(block)
             change = np.zeros(len(found.hashes) + 1, np.int64)
-            places = _row_places(block, "places", found.starts)
+            places, whole = _row_places(block, "places", found.starts)
             np.add.at(change, places, 1)
             np.add.at(change, places + width, -1)
+            np.add.at(change, found.starts[whole], 1)
+            np.add.at(change, found.starts[whole + 1], -1)
             stays = np.cumsum(change[:-1]) == 0
             begins, sizes = found.begins[stays], (found.ends - found.begins)[stays]
             data = np.append(block.data, np.uint8(0x20))[ragged(begins, sizes + 1)]
@@ -172,7 +202,9 @@ def remove_repeated_passages(
         found = windows.select("id", F.expr(PLACE).cast("int").alias("place"), repeated.alias("repeated"))
         return found.where("repeated").groupBy("id").agg(F.collect_set("place").alias("places"))
 
-    short = by_document(half_windows(rows, width), F.expr(SHARED) | (first != last))
+    copies = saved(later_copies(rows, width))
+    short = by_document(half_windows(rows, width), F.expr(SHARED) | (first != last)).join(copies, "id", "left_anti")
     long = by_document(full_windows(rows.join(short, "id"), width), F.expr(LATER) | (first < F.col("id")))
+    long = long.unionByName(copies.select("id", F.expr("array(-1)").alias("places")))
     found = without_passages(rows.join(long, "id", "left"), width)
     return found.select(F.col("id").alias(id_col), "n_words", "n_removed", F.col("text").cast("string").alias("text"))

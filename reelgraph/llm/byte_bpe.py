@@ -9,6 +9,7 @@ one numpy row each.
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Iterator
 
@@ -165,6 +166,12 @@ class ByteBpe:
         return joined.decode("utf-8", "replace").encode()
 
 
+@functools.cache  # a worker keeps its pieces from one task to the next
+def loaded(path: str) -> tuple[ByteBpe, PieceTokens]:
+    tokenizer = ByteBpe(path)
+    return tokenizer, PieceTokens(tokenizer.encode)
+
+
 def chunk_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begins and ends of chunks that can be encoded alone, and the first chunk of each row.
 
@@ -202,8 +209,7 @@ def map_token_ids(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteBpe(tokenizer_path)
-        pieces = PieceTokens(tokenizer.encode)
+        tokenizer, pieces = loaded(tokenizer_path)
         for block in text_blocks(batches, "text to encode"):
             begins, ends, starts = chunk_spans(block)
             ids, lengths = pieces(piece_hashes(block.data, begins, ends, False), block.data, begins, ends)

@@ -9,6 +9,7 @@ shard through the id range and decompressing a single frame.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -29,12 +30,15 @@ SAMPLE_CHARS = 8_000  # and the longest of them
 DICTIONARY_BYTES = 64 << 10
 SHARD_BYTES = 4 << 20
 LEVEL = 3
+PIECES_AT_ONCE = 500
+MARK = "\x01"  # a character that texts hardly ever have
 SHARD_SCHEMA = (
     "part int, shard int, dictionary_hash string, id_bytes int, first_doc long, last_doc long, tokens_before long,"
     " n_tokens long, doc_ids array<long>, doc_tokens array<long>, frame_ends array<long>, payload binary"
 )
 
 
+@functools.cache  # a worker keeps its pieces from one task to the next
 def word_encoder(tokenizer_path: str) -> PieceTokens:
     """Encodes words with a tokenizer that drops white space, as it would in the whole text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -44,9 +48,18 @@ def word_encoder(tokenizer_path: str) -> PieceTokens:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+
     def encode(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        return as_runs([x.ids for x in found])
+        """Many pieces make one text, in which the ids of a mark tell them apart."""
+        texts = [p.decode() for p in pieces]
+        if len(mark) != 1 or any(MARK in t for t in texts):
+            return as_runs([x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        joined = [f" {MARK} ".join([*texts[at : at + PIECES_AT_ONCE], ""]) for at in range(0, len(texts), PIECES_AT_ONCE)]
+        found = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in found])
+        ends = np.flatnonzero(ids == mark[0])
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     return PieceTokens(encode)
 

@@ -10,10 +10,8 @@ that must not open a quoted field.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelgraph.functions.cleaning import null_marker_to_null
 from reelgraph.schemas import DUMP_COLUMNS
 
 
@@ -43,18 +41,6 @@ def read_dump(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet
     return select_declared(df, columns)
 
 
-def normalize_nulls(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Turns text cells exactly equal to ``\\N`` into null (other columns untouched)."""
-    string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    targets = set(columns) if columns is not None else string_cols
-    return df.select(
-        *[
-            null_marker_to_null(F.col(f.name)).alias(f.name) if f.name in targets & string_cols else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
-
-
 def scan_tsv(spark: SparkSession, path: str | list[str], columns: dict[str, T.DataType] | None = None) -> DataFrame:
     """Reads headered UTF-8 tab-separated text with quoting and escaping off.
 

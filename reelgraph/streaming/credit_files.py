@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgraph.schemas import CREDITS_DDL
 from reelgraph.sources.csv_files import READ_OPTIONS
+from reelgraph.streaming.revisions import ANY_AGE
 
 
 def credit_file_stream(spark: SparkSession, watch_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New CSV part files in ``watch_dir`` as a stream of credit rows."""
-    reader = spark.readStream.schema(CREDITS_DDL).options(**READ_OPTIONS)
+    """New CSV part files in ``watch_dir``, however old, as a stream of credit rows."""
+    reader = spark.readStream.schema(CREDITS_DDL).options(**READ_OPTIONS).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(watch_dir)

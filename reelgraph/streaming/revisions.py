@@ -22,25 +22,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.schemas import RATING_UPDATES_DDL
-from reelgraph.sources.tables import load_table, save_table, table_exists
+from reelgraph.sources.tables import load_table, read_if_present, save_table, table_exists
 
 LATEST_TABLE = "latest_revisions"
 LATE_AFTER = "1 hour"
+ANY_AGE = "36500d"
 
 
 def revision_stream(
     spark: SparkSession, source_dir: str, file_glob: str = "rating_updates*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The revision feed as a streaming DataFrame over Parquet files in a folder."""
-    reader = spark.readStream.schema(RATING_UPDATES_DDL).option("pathGlobFilter", file_glob)
+    """The revision feed as a streaming DataFrame over Parquet files, or folders of them.
+
+    Files count however old they are: by default Spark skips those dated a week before the
+    newest file it has seen.
+    """
+    reader = spark.readStream.schema(RATING_UPDATES_DDL).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -146,11 +150,10 @@ def run_revision_log(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = revision_log_rows(batch)
-        try:
-            logged = spark.read.parquet(log_dir).where(F.col("batch_id") != F.lit(batch_id))
+        logged = read_if_present(spark, log_dir)
+        if logged is not None:  # the first batch finds no log yet
+            logged = logged.where(F.col("batch_id") != F.lit(batch_id))
             rows = rows.join(logged.select("day", "update_id"), ["day", "update_id"], "left_anti")
-        except AnalysisException:
-            pass  # the first batch finds no log yet
         (
             rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgraph.functions.sketches import approx_distinct
 from reelgraph.operators.catalog import Graph
 
 DEFAULT_PROFESSIONS = ("actor", "actress")
@@ -23,8 +24,9 @@ def _collab_order() -> list:
 
 
 def person_movie_edges(credits: DataFrame) -> DataFrame:
-    """Distinct (tconst, nconst) pairs of the credit table."""
-    return credits.select("tconst", "nconst").distinct()
+    """Distinct (tconst, nconst) pairs of the credit table, dealt out by movie so that
+    no task holds all movies of a prolific person."""
+    return credits.select("tconst", "nconst").repartition("tconst").distinct()
 
 
 def _check_professions(professions) -> list[str]:
@@ -127,15 +129,13 @@ def collaborator_counts(graph: Graph) -> DataFrame:
     )
 
 
-def approx_distinct_collaborators(graph: Graph, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of each person's distinct collaborators.
+def approx_distinct_collaborators(graph: Graph) -> DataFrame:
+    """HyperLogLog estimate of each person's distinct collaborators.
 
-    No distinct pass over the pairs is needed: the sketch absorbs repeats and is
-    merged map-side.  ``relative_sd`` 0.01 (16384 registers) gives under 1%
-    standard error, and counts up to a few hundred come from linear counting,
-    within one or two of exact.
+    No distinct pass over the pairs is needed: the sketch absorbs repeats, is merged
+    map-side, and stays small for people with few collaborators.
     """
-    est = linked_pairs(graph.credits).groupBy("a").agg(F.approx_count_distinct("b", relative_sd).alias("collaborators"))
+    est = linked_pairs(graph.credits).groupBy("a").agg(approx_distinct("b").alias("collaborators"))
     return (
         graph.people.select("nconst")
         .join(est.withColumnRenamed("a", "nconst"), "nconst", "left")

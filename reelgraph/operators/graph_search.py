@@ -78,10 +78,11 @@ def credit_rows(credits: DataFrame) -> DataFrame:
     """Distinct credit rows with their multiplicity ``m``.
 
     Rows equal in (tconst, ordering) are copies, so grouping by the row's
-    columns loses nothing.  The shuffle is keyed by title and position, which
-    spreads a prolific person's credits over all tasks.
+    columns loses nothing.  Credits arrive laid out by person; dealing them out by
+    title first spreads a prolific person's rows over all tasks, and joins by title
+    use the same layout.
     """
-    return credits.groupBy("tconst", "ordering", "nconst", "category").agg(F.count(F.lit(1)).alias("m"))
+    return credits.repartition("tconst").groupBy("tconst", "ordering", "nconst", "category").agg(F.count(F.lit(1)).alias("m"))
 
 
 def pair_weight(a: str = "a", b: str = "b") -> Column:

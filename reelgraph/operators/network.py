@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.operators.catalog import Graph
+from reelgraph.operators.collaborations import person_movie_edges
+from reelgraph.operators.components import connected_components
 from reelgraph.session import shared_dir
 
 
@@ -27,7 +29,7 @@ def shared_movies_edges(graph: Graph) -> DataFrame:
 
     A movie with one person links nobody, so it is dropped before iterating.
     """
-    edges = graph.credits.select("tconst", "nconst").distinct()
+    edges = person_movie_edges(graph.credits)
     linking = edges.groupBy("tconst").agg(F.count(F.lit(1)).alias("people")).where(F.col("people") > 1)
     return edges.join(linking.select("tconst"), "tconst", "left_semi")
 
@@ -63,29 +65,14 @@ def separation_degrees(graph: Graph, seed: str) -> DataFrame:
 def collaboration_components(graph: Graph) -> DataFrame:
     """Connected groups of people, each named by its smallest nconst.
 
-    Minimum-label propagation: every movie takes the smallest label of its
-    people, then every person the smallest label of its movies, until no label
-    changes.  The minimum is combined map-side, so a person on very many movies
-    costs one partial minimum per task.  People without a link keep their own id.
+    Every person of a movie is linked to its smallest one, which connects the same people as
+    all pairs would.  People without a link keep their own id.
     """
-    spark = graph.people.sparkSession
-    shared_dir(spark)
-    edges = shared_movies_edges(graph).checkpoint(eager=True)
-    labels = graph.people.select("nconst", F.col("nconst").alias("component")).checkpoint(eager=True)
-    while True:
-        movie_labels = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("component").alias("component"))
-        offered = edges.join(movie_labels, "tconst").groupBy("nconst").agg(F.min("component").alias("offered"))
-        updated = (
-            labels.join(offered, "nconst", "left")
-            .select(
-                "nconst",
-                F.least(F.col("component"), F.coalesce(F.col("offered"), F.col("component"))).alias("component"),
-                (F.col("offered") < F.col("component")).alias("changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        labels = updated.select("nconst", "component")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            break
+    edges = shared_movies_edges(graph)
+    first = edges.groupBy("tconst").agg(F.min("nconst").alias("first"))
+    links = edges.join(first, "tconst").select(F.col("nconst").alias("a"), F.col("first").alias("b"))
+    found = connected_components(links).withColumnRenamed("node", "nconst")
+    labels = graph.people.select("nconst").join(found, "nconst", "left")
+    labels = labels.select("nconst", F.coalesce("component", "nconst").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("nconst", "component", "component_size")

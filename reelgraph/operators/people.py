@@ -20,9 +20,13 @@ from reelgraph.operators.graph_search import _value
 DEFAULT_PAGE_SIZE = 20
 
 
-def _credit_ratings(graph: Graph, movie_cols: list[str]) -> DataFrame:
+def _credit_ratings(graph: Graph, movie_cols: list[str], name: str | Column | None = None) -> DataFrame:
+    """Credits with their movie's columns and rating; of one name, only that name's credits."""
     movies = graph.movies.select("tconst", *movie_cols, tenths("averageRating").alias("units"))
-    return graph.credits.select("tconst", "nconst").join(movies, "tconst")
+    credits = graph.credits.select("tconst", "nconst")
+    if name is not None:
+        credits = credits.join(_names(graph, name).select("nconst"), "nconst", "left_semi")
+    return credits.join(movies, "tconst")
 
 
 def _names(graph: Graph, name: str | Column | None) -> DataFrame:
@@ -38,7 +42,7 @@ def _sums(units: str = "units") -> list[Column]:
 
 def person_genre_ratings(graph: Graph, name: str | Column | None = None) -> DataFrame:
     """Credit-weighted mean rating per person name and genre, unrounded."""
-    rows = _credit_ratings(graph, ["genres"]).withColumn("genre", F.explode("genres"))
+    rows = _credit_ratings(graph, ["genres"], name).withColumn("genre", F.explode("genres"))
     per_id = rows.groupBy("nconst", "genre").agg(*_sums())
     per_name = per_id.join(_names(graph, name), "nconst").groupBy("person", "genre").agg(
         F.sum("units").alias("units"), F.sum("n").alias("n")
@@ -95,7 +99,7 @@ def rating_trend(graph: Graph, name: str | Column | None = None) -> DataFrame:
 
     The null year is its own group; null ratings are skipped.
     """
-    rows = _credit_ratings(graph, ["startYear"])
+    rows = _credit_ratings(graph, ["startYear"], name)
     per_id = rows.groupBy("nconst", "startYear").agg(*_sums())
     per_name = per_id.join(_names(graph, name), "nconst").groupBy("person", "startYear").agg(
         F.sum("units").alias("units"), F.sum("n").alias("n")

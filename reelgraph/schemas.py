@@ -63,8 +63,3 @@ RUNTIME_REPORT_DDL = "runtimeBucket BIGINT, averageRating DOUBLE"
 GENRE_DECADE_REPORT_DDL = "decade INT, genre STRING, avgRating DOUBLE"
 TOP_GENRES_REPORT_DDL = "decade INT, genre STRING, maxAvgRating DOUBLE, topMovies STRING"
 BEST_GENRE_REPORT_DDL = "person STRING, most_popular_genre STRING, avg_rating DOUBLE"
-
-
-def struct_of(columns: dict[str, T.DataType]) -> T.StructType:
-    """A nullable struct with the given column names and types, in order."""
-    return T.StructType([T.StructField(n, t, True) for n, t in columns.items()])

@@ -43,17 +43,30 @@ def build_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_graph(spark, data_dir).credits
 
 
+def _quarantined(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """The rows as stored in the quarantine table ``name``, for whoever mends the dumps."""
+    root = f"{warehouse_dir(rows.sparkSession, data_dir)}/quarantine"
+    save_table(rows, root, name)
+    return load_table(rows.sparkSession, root, name)
+
+
 def dangling_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept-role credits on kept movies whose person is missing from the name dump."""
     d = read_dumps(spark, data_dir)
     movies = catalog.build_movies(d["title_basics"], d["title_ratings"])
     kept = catalog.kept_credits(d["title_principals"], movies)
-    return catalog.dangling_credits(kept, d["name_basics"])
+    return _quarantined(catalog.dangling_credits(kept, d["name_basics"]), data_dir, "dangling_credits")
 
 
 def invalid_title_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year and runtime cells that are neither the null marker nor an integer."""
-    return catalog.invalid_title_numbers(read_dump(spark, data_dir, "title_basics"))
+    found = catalog.invalid_title_numbers(read_dump(spark, data_dir, "title_basics"))
+    return _quarantined(found, data_dir, "invalid_title_numbers")
+
+
+def graph_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the stored movies, people and credits of this input."""
+    return f"{warehouse_dir(spark, data_dir)}/graph"
 
 
 def ingest_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +76,7 @@ def ingest_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     rerun after a stop replaces any partial output and never duplicates rows.
     """
     graph = load_graph(spark, data_dir)
-    root = f"{warehouse_dir(spark, data_dir)}/graph"
+    root = graph_root(spark, data_dir)
     _, movie_rows = save_table(graph.movies, root, "movies")
     credits_path, credit_rows = save_table(graph.credits, root, "credits")
     # A person is kept exactly when the stored credits name them, so people are
@@ -85,5 +98,5 @@ def stored_graph(spark: SparkSession, data_dir: str) -> catalog.Graph:
     Each table is located when first used; a table never committed raises
     ``FileNotFoundError``.
     """
-    root = f"{warehouse_dir(spark, data_dir)}/graph"
+    root = graph_root(spark, data_dir)
     return catalog.Graph(*[(lambda name=name: load_table(spark, root, name)) for name in ("movies", "people", "credits")])

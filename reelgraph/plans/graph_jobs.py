@@ -170,7 +170,7 @@ def best_genre_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     report = ppl.best_genre_per_person(load_graph(spark, data_dir))
     path = f"{warehouse_dir(spark, data_dir)}/reports/best_genre_per_person"
     write_report(report, path, ["person"], single_file=False)
-    return read_report(spark, path, schemas.BEST_GENRE_REPORT_DDL)
+    return read_report(spark, path, schemas.BEST_GENRE_REPORT_DDL).orderBy("person")
 
 
 def best_genre_page(spark: SparkSession, data_dir: str, page: int = 2, per_page: int = ppl.DEFAULT_PAGE_SIZE) -> DataFrame:

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelgraph.operators import classifier
 from reelgraph.plans.catalog_jobs import load_graph
 from reelgraph.session import warehouse_dir
+from reelgraph.sources.dumps import read_dump
+from reelgraph.sources.tables import load_table, save_table, table_exists
+
+MODEL_INPUT = "rating_band_input"
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
@@ -23,19 +28,30 @@ def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.rating_features(load_graph(spark, data_dir).movies)
 
 
+def input_signature(spark: SparkSession, data_dir: str) -> str:
+    """A hash of the names, sizes and dates of the files that the model is trained on."""
+    files = [read_dump(spark, data_dir, name).select("_metadata.*") for name in ("title_basics", "title_ratings")]
+    marks = files[0].unionByName(files[1]).select(F.xxhash64("file_path", "file_size", "file_modification_time").alias("mark"))
+    return marks.distinct().agg(F.md5(F.array_join(F.array_sort(F.collect_list("mark")), ",").cast("binary"))).first()[0]
+
+
 def train_and_store(spark: SparkSession, data_dir: str):
+    """Train on the whole input, store the model, and note which input it belongs to."""
+    signature = spark.createDataFrame([(input_signature(spark, data_dir),)], "signature string")
     model = classifier.train_rating_model(load_graph(spark, data_dir).movies)
     path = model_path(spark, data_dir)
     classifier.save_model(model, path)
+    save_table(signature, warehouse_dir(spark, data_dir), MODEL_INPUT)
     return classifier.load_model(path)
 
 
 def stored_model(spark: SparkSession, data_dir: str):
-    """The stored model of this input, trained and stored first if there is none."""
-    try:
-        return classifier.load_model(model_path(spark, data_dir))
-    except Exception:
-        return train_and_store(spark, data_dir)
+    """The stored model of this input, trained first if there is none or the input has changed."""
+    root = warehouse_dir(spark, data_dir)
+    if table_exists(spark, root, MODEL_INPUT):
+        if load_table(spark, root, MODEL_INPUT).first()["signature"] == input_signature(spark, data_dir):
+            return classifier.load_model(model_path(spark, data_dir))
+    return train_and_store(spark, data_dir)
 
 
 def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:

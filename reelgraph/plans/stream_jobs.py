@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgraph import schemas
 from reelgraph.operators import catalog, reports
-from reelgraph.plans.catalog_jobs import read_dumps
+from reelgraph.plans.catalog_jobs import graph_root, load_graph, read_dumps
 from reelgraph.session import warehouse_dir
 from reelgraph.sources.reports import read_report, write_report
-from reelgraph.sources.tables import load_table, save_table
+from reelgraph.sources.tables import load_table, save_table, table_exists
 from reelgraph.streaming import credit_files, revisions
 
 MOVIES_TABLE = "movies"
@@ -55,14 +55,15 @@ def merge_movies(current: DataFrame, revised: DataFrame, latest: DataFrame) -> D
 def upsert_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the latest revisions into the stored movies table by tconst.
 
-    The stored table starts as the movies of the dumps; a merge of the same
+    The table is the one that ``ingest_graph`` stores, so the stored graph has the revised
+    ratings; without one, it starts as the movies of the dumps.  A merge of the same
     revisions again leaves it unchanged.
     """
     latest = stream_rating_revisions(spark, data_dir)
-    root = _root(spark, data_dir)
-    d = read_dumps(spark, data_dir)
-    base = catalog.build_movies(d["title_basics"], d["title_ratings"])
-    merged = merge_movies(base, revised_movies(spark, data_dir, latest), latest)
+    root = graph_root(spark, data_dir)
+    if not table_exists(spark, root, MOVIES_TABLE):
+        save_table(load_graph(spark, data_dir).movies, root, MOVIES_TABLE)
+    merged = merge_movies(load_table(spark, root, MOVIES_TABLE), revised_movies(spark, data_dir, latest), latest)
     save_table(merged, root, MOVIES_TABLE)
     return load_table(spark, root, MOVIES_TABLE)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.documents import WHITE_SPACE, WORD, saved
+from reelgraph.llm.documents import WORD, saved
 
 WINDOW_WORDS = 5
 SYMBOLS = r"[#*$%&|<>]"

@@ -61,10 +61,10 @@ def shared_in_block(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np
     return later, shared
 
 
-# ``place`` is four times the window's first word, plus 2 if an earlier document of the same
-# block has the window, plus 1 if any other does.  Three numbers a row keep the shuffle small.
+# ``place`` is twice the window's first word, plus 1 if an earlier document of the same block
+# has the window.  Three numbers a row keep the shuffle small.
 WINDOWS = "window long, id long, place long"
-PLACE, LATER, SHARED = "shiftright(place, 2)", "(place & 2) > 0", "(place & 1) > 0"
+PLACE, LATER = "shiftright(place, 1)", "(place & 1) > 0"
 
 
 def _batch(places: np.ndarray, hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
@@ -73,9 +73,9 @@ def _batch(places: np.ndarray, hashes: np.ndarray, ids: np.ndarray, starts: np.n
     Where the block has settled a window, a hash of its own spreads the row over all tasks.
     """
     rows = rows[places]
-    later, shared = shared_in_block(hashes, ids[rows])
+    later, _ = shared_in_block(hashes, ids[rows])
     own = mix(ids[rows].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + places.astype(np.uint64))
-    marked = (places - starts[rows]) * 4 + later * 2 + shared
+    marked = (places - starts[rows]) * 2 + later
     hashes = np.where(later, own, hashes).view(np.int64)
     return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids[rows]), pa.array(marked)], ["window", "id", "place"])
 
@@ -123,15 +123,24 @@ def half_windows(docs: DataFrame, width: int) -> DataFrame:
             reach = width - width // 2
             named = np.zeros(len(least) + 2 * reach, np.uint64)
             named[reach : reach + len(least)][fits] = least[fits]
-            chosen = sliding(np.maximum, named, reach + 1)[: len(parts)] == parts
-            places = np.flatnonzero(chosen)
-            yield _batch(places, parts[places], block.column("id").to_numpy(), found.starts, rows)
+            places = np.flatnonzero(sliding(np.maximum, named, reach + 1)[: len(parts)] == parts)
+            ids = block.column("id").to_numpy()[rows[places]]
+            # A text that repeats itself needs each window once.
+            order = np.lexsort((ids, parts[places]))
+            hashes, ids = parts[places][order], ids[order]
+            new = np.append(True, (hashes[1:] != hashes[:-1]) | (ids[1:] != ids[:-1]))[: len(ids)]
+            order = np.argsort(ids[new], kind="stable")
+            hashes, ids = hashes[new][order], ids[new][order]
+            later, shared = shared_in_block(hashes, ids)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(later), pa.array(shared)], ["window", "id", "later", "shared"]
+            )
 
-    return docs.mapInArrow(find, WINDOWS)
+    return docs.mapInArrow(find, "window long, id long, later boolean, shared boolean")
 
 
 def full_windows(docs: DataFrame, width: int) -> DataFrame:
-    """Full windows of each text whose representative is at one of ``places``."""
+    """Full windows of each text whose representative is listed in ``halves``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
@@ -141,10 +150,10 @@ def full_windows(docs: DataFrame, width: int) -> DataFrame:
             rows = found.rows()
             left = found.starts[rows + 1] - np.arange(len(rows))
             parts, least, fits = representatives(found.hashes, left, width)
-            repeated = np.full(len(parts), np.iinfo(np.uint64).max, np.uint64)
-            places, _ = _row_places(block, "places", found.starts)
-            repeated[places] = parts[places]
-            extended = fits & (sliding(np.minimum, repeated, width - width // 2 + 1) == least)
+            lists = block.column("halves")
+            owners = np.repeat(np.arange(len(block)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            listed = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64) + mix(owners.astype(np.uint64))
+            extended = fits & np.isin(least + mix(rows[: len(least)].astype(np.uint64)), listed)
             places = np.flatnonzero(extended)
             yield _batch(places, window_hashes(found.hashes, width)[places], block.column("id").to_numpy(), found.starts, rows)
 
@@ -196,14 +205,19 @@ def remove_repeated_passages(
     rows = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")
     )
-    first, last = (end("id").over(Window.partitionBy("window")) for end in (F.min, F.max))
+    first = F.min("id").over(Window.partitionBy("window"))
 
     def by_document(windows: DataFrame, repeated: Column) -> DataFrame:
         found = windows.select("id", F.expr(PLACE).cast("int").alias("place"), repeated.alias("repeated"))
         return found.where("repeated").groupBy("id").agg(F.collect_set("place").alias("places"))
 
     copies = saved(later_copies(rows, width))
-    short = by_document(half_windows(rows, width), F.expr(SHARED) | (first != last)).join(copies, "id", "left_anti")
+    # Rows that their own block has settled are dealt out by document instead of meeting again.
+    same = Window.partitionBy("window", F.when(F.col("later"), F.col("id")))
+    halves = half_windows(rows, width).select(
+        "id", "window", (F.col("shared") | (F.min("id").over(same) != F.max("id").over(same))).alias("repeated")
+    )
+    short = halves.where("repeated").groupBy("id").agg(F.collect_set("window").alias("halves")).join(copies, "id", "left_anti")
     long = by_document(full_windows(rows.join(short, "id"), width), F.expr(LATER) | (first < F.col("id")))
     long = long.unionByName(copies.select("id", F.expr("array(-1)").alias("places")))
     found = without_passages(rows.join(long, "id", "left"), width)

@@ -115,10 +115,11 @@ def collect_vocabulary(training: DataFrame) -> list[str]:
     return [r["genre"] for r in genre_vocabulary(training).collect()]
 
 
-def train_rating_model(movies: DataFrame) -> PipelineModel:
-    """Fits the whole pipeline on every training movie."""
+def train_rating_model(movies: DataFrame, vocabulary: list[str] | None = None) -> PipelineModel:
+    """Fits the whole pipeline on every training movie; their genres are the vocabulary by default."""
     training = training_rows(movies).withColumn("ratingCategory", rating_class())
-    vocabulary = collect_vocabulary(training)
+    if vocabulary is None:
+        vocabulary = collect_vocabulary(training)
     featurize = Pipeline(stages=feature_stages(vocabulary)).fit(training)
     features = featurize.transform(training)
     nb = NaiveBayes(
@@ -195,3 +196,21 @@ def holdout_accuracy(movies: DataFrame, test_percent: int = 10, seed: int = HOLD
         [(float(accuracy), int(counts), test_percent / 100.0, seed)],
         "accuracy DOUBLE, test_rows BIGINT, test_fraction DOUBLE, seed INT",
     )
+
+
+def rating_band_confusion(movies: DataFrame, held_out_ending: str = "0") -> DataFrame:
+    """How many held-out movies of each true band the model puts into each band.
+
+    Movies whose id ends in ``held_out_ending`` are held out, so the split never changes; the
+    model is fitted to the others with the genres of all.  All nine pairs of bands have a row.
+    """
+    training = training_rows(movies)
+    held_out = F.col("tconst").endswith(held_out_ending)
+    model = train_rating_model(training.where(~held_out), collect_vocabulary(training))
+    tested = model.transform(training.where(held_out).withColumn("ratingCategory", rating_class()))
+    bands = F.array(*[F.lit(band) for band in BANDS])
+    counts = tested.groupBy(bands[F.col("ratingCategory")].alias("true_band"), F.col("band").alias("predicted_band")).agg(
+        F.count(F.lit(1)).alias("movies")
+    )
+    pairs = movies.sparkSession.createDataFrame([(a, b) for a in BANDS for b in BANDS], "true_band STRING, predicted_band STRING")
+    return pairs.join(counts, ["true_band", "predicted_band"], "left").fillna(0, ["movies"])

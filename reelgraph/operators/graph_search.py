@@ -10,7 +10,7 @@ expanded only where individual paths are the output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.operators.catalog import Graph
@@ -188,8 +188,6 @@ def person_neighborhood_all(graph: Graph, limit: int = DEFAULT_PATH_LIMIT) -> Da
     partial group limit before the shuffle, so a name with very many paths sends
     at most ``limit`` rows per task.
     """
-    from pyspark.sql import Window
-
     if limit < 1:
         raise ValueError("limit must be a positive integer")
     seeds = graph.people.where(F.col("primaryName").isNotNull()).select(
@@ -224,8 +222,7 @@ def subgraph_nodes(paths: DataFrame, graph: Graph) -> DataFrame:
 
     The caption is the person's name or the movie's title, or the id when that
     is null.  ``paths`` is read once: each path gives its three vertices through
-    one ``inline``.  A person search keeps at most its limit of paths, so the
-    wanted ids are broadcast to pick their captions out of the vertex tables.
+    one ``inline``.  Spark broadcasts the wanted ids where they measure small.
     """
     ids = paths.selectExpr(
         "seed",
@@ -237,7 +234,7 @@ def subgraph_nodes(paths: DataFrame, graph: Graph) -> DataFrame:
     vertices = graph.people.selectExpr("nconst AS id", "'Person' AS label", "primaryName AS name").unionByName(
         graph.movies.selectExpr("tconst AS id", "'Movie' AS label", "primaryTitle AS name")
     )
-    captions = vertices.join(F.broadcast(ids.select("id", "label").distinct()), ["id", "label"], "left_semi")
+    captions = vertices.join(ids.select("id", "label").distinct(), ["id", "label"], "left_semi")
     return (
         ids.join(captions, ["id", "label"], "left")
         .selectExpr("seed", "id", "label", "coalesce(name, id) AS caption")
@@ -257,3 +254,34 @@ def subgraph_edges(paths: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("type", F.lit(EDGE_TYPE))
     )
+
+
+def title_subgraph(graph: Graph, title: str | Column | None = None, limit: int = DEFAULT_PATH_LIMIT) -> DataFrame:
+    """Nodes and edges of the search for one title, or for every title at once.
+
+    Each title has the first ``limit`` paths that ``title_neighborhood`` gives for it.  Spark
+    cuts a title's paths to the limit before the shuffle too, so a title shared by very many
+    movies is no hot key.
+    """
+    if limit < 1:
+        raise ValueError("limit must be a positive integer")
+    titled = graph.movies.where(F.col("primaryTitle").isNotNull() if title is None else F.col("primaryTitle") == _value(title))
+    seeds = titled.select("tconst", F.col("primaryTitle").alias("seed"))
+    first = Window.partitionBy("seed").orderBy("tconst", "ordering")
+    paths = (
+        graph.credits.select("tconst", "ordering", "nconst")
+        .join(seeds, "tconst")
+        .withColumn("place", F.row_number().over(first))
+        .where(F.col("place") <= limit)
+    )
+    elements = paths.join(graph.people.select("nconst", "primaryName"), "nconst", "left").selectExpr(
+        "seed",
+        "inline(array("
+        "named_struct('element', 'node', 'id', tconst, 'end_node', CAST(NULL AS STRING), 'ordering', CAST(NULL AS INT), "
+        "'label', 'Movie', 'caption', seed), "
+        "named_struct('element', 'node', 'id', nconst, 'end_node', CAST(NULL AS STRING), 'ordering', CAST(NULL AS INT), "
+        "'label', 'Person', 'caption', coalesce(primaryName, nconst)), "
+        f"named_struct('element', 'edge', 'id', nconst, 'end_node', tconst, 'ordering', ordering, "
+        f"'label', '{EDGE_TYPE}', 'caption', CAST(NULL AS STRING))))",
+    )
+    return elements.distinct().select("seed", "element", "id", "end_node", "ordering", "label", "caption")

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions.ratings import exact_mean, tenths
 from reelgraph.operators.catalog import Graph
-from reelgraph.operators.graph_search import _value, credit_rows, weighted_pairs
+from reelgraph.operators.graph_search import _roles, _value, credit_rows, weighted_pairs
+
+ACTING_ROLES = ("actor", "actress")
+DIRECTING_ROLES = ("director",)
 
 
 def _rated_pairs(pairs: DataFrame, movies: DataFrame) -> DataFrame:
@@ -110,3 +113,35 @@ def top_pair_by_name(graph: Graph, k: int = 1) -> DataFrame:
         .limit(k)
         .select(F.col("name_a").alias("actor_name"), F.col("name_b").alias("director_name"), "avg_rating")
     )
+
+
+def actor_director_ratings(graph: Graph, left_roles=ACTING_ROLES, right_roles=DIRECTING_ROLES) -> DataFrame:
+    """Mean movie rating of every two people who worked together in the given roles.
+
+    Credits are narrowed to their roles before they are paired.  Sums are taken per movie
+    first, so the number of movies needs no second pass over the pairs.
+    """
+    rows = credit_rows(graph.credits)
+    per_movie = weighted_pairs(_roles(rows, left_roles), _roles(rows, right_roles)).groupBy("nconst_a", "nconst_b", "tconst").agg(
+        F.sum("w").alias("w")
+    )
+    sums = _rated_pairs(per_movie, graph.movies).groupBy("nconst_a", "nconst_b").agg(
+        F.sum("w").alias("pairs"),
+        F.count(F.lit(1)).alias("movies"),
+        F.sum(F.col("units") * F.col("w")).alias("units"),
+        F.sum(F.when(F.col("units").isNotNull(), F.col("w")).otherwise(F.lit(0))).alias("n"),
+    )
+    names = graph.people.select("nconst", "primaryName")
+    return (
+        sums.join(names.toDF("nconst_a", "actor_name"), "nconst_a", "left")
+        .join(names.toDF("nconst_b", "director_name"), "nconst_b", "left")
+        .select(
+            F.col("nconst_a").alias("actor_nconst"),
+            F.col("nconst_b").alias("director_nconst"),
+            "actor_name",
+            "director_name",
+            "pairs",
+            "movies",
+            exact_mean("units", "n").alias("avg_rating"),
+        )
+    )

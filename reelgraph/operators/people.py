@@ -18,6 +18,10 @@ from reelgraph.operators.catalog import Graph
 from reelgraph.operators.graph_search import _value
 
 DEFAULT_PAGE_SIZE = 20
+# Sorts credits without a year last.
+AFTER_ALL_YEARS = 1 << 40
+# Two letters and four digits: up to 10,000 blocks of title ids in a year.
+ID_BLOCK_LENGTH = 6
 
 
 def _credit_ratings(graph: Graph, movie_cols: list[str], name: str | Column | None = None) -> DataFrame:
@@ -94,6 +98,48 @@ def paginate(report: DataFrame, order_by: list[str], page: int = 1, per_page: in
     )
 
 
+def filmography_pages(
+    graph: Graph, name: str | Column | None = None, page: int | None = None, per_page: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """The credits of every name, or of one, numbered by year and cut into pages.
+
+    A prolific person may hold a large share of all credits, so no task numbers all credits
+    of a name.  They are numbered within blocks of a year and the first characters of the
+    title id, which sort as the ids do, and each block starts after those before it.
+    """
+    if per_page < 1 or (page is not None and page < 1):
+        raise ValueError("page and per_page must be at least 1")
+    rows = (
+        graph.credits.select("tconst", "ordering", "nconst", "category")
+        .join(graph.movies.select("tconst", "primaryTitle", "startYear"), "tconst")
+        .join(_names(graph, name), "nconst")
+        .withColumn("year_key", F.coalesce(F.col("startYear").cast("bigint"), F.lit(AFTER_ALL_YEARS)))
+        .withColumn("id_block", F.substring("tconst", 1, ID_BLOCK_LENGTH))
+    )
+    block = ["person", "year_key", "id_block"]
+    whole = Window.partitionBy("person")
+    earlier = whole.orderBy("year_key", "id_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*block).agg(F.count(F.lit(1)).alias("n")).select(
+        *block, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(whole).alias("total")
+    )
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("tconst", "ordering", "category"))
+    numbered = rows.withColumn("place", in_block).join(blocks, block).withColumn("position", F.col("before") + F.col("place"))
+    paged = numbered.withColumn("page", F.expr(f"(position - 1) div {int(per_page)} + 1"))
+    if page is not None:
+        paged = paged.where(F.col("page") == page)
+    return paged.select(
+        "person",
+        "position",
+        "page",
+        "tconst",
+        "primaryTitle",
+        "startYear",
+        "category",
+        (F.col("page") > 1).alias("has_prev"),
+        (F.col("page") * per_page < F.col("total")).alias("has_next"),
+    )
+
+
 def rating_trend(graph: Graph, name: str | Column | None = None) -> DataFrame:
     """Credit-weighted mean rating per person name and release year.
 

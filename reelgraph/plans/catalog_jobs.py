@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelgraph.operators import catalog
 from reelgraph.session import warehouse_dir
 from reelgraph.sources.dumps import read_dump
-from reelgraph.sources.tables import load_table, save_table
+from reelgraph.sources.tables import commit, load_table, load_tables, save_table, write_version
 
 DUMPS = ("title_basics", "title_ratings", "title_principals", "name_basics")
+GRAPH_TABLES = ("movies", "people", "credits")
 
 
 def read_dumps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -22,10 +23,10 @@ def read_dumps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_dump(spark, data_dir, name) for name in DUMPS}
 
 
-def load_graph(spark: SparkSession, data_dir: str) -> catalog.Graph:
-    """The cleaned graph as one lazy plan over the raw dumps; each dump is read
-    only if a query uses a table built from it."""
-    return catalog.build_graph(*[(lambda name=name: read_dump(spark, data_dir, name)) for name in DUMPS])
+def load_graph(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> catalog.Graph:
+    """The cleaned graph as one lazy plan over the raw dumps (``parquet`` or ``tsv``); each
+    dump is read only if a query uses a table built from it."""
+    return catalog.build_graph(*[(lambda name=name: read_dump(spark, data_dir, name, fmt)) for name in DUMPS])
 
 
 def build_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,34 +70,35 @@ def graph_root(spark: SparkSession, data_dir: str) -> str:
     return f"{warehouse_dir(spark, data_dir)}/graph"
 
 
-def ingest_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleans the dumps, stores movies, people and credits, and reports row counts.
+def store_graph(spark: SparkSession, data_dir: str, movies: DataFrame, fmt: str = "parquet") -> dict[str, int]:
+    """Stores ``movies`` with their credits and people, all three at once, and returns their row counts.
 
-    Each table is committed atomically (see ``reelgraph.sources.tables``), so a
-    rerun after a stop replaces any partial output and never duplicates rows.
+    Readers see either the former three tables or the new ones, and so does a rerun after a
+    stop.  Credits are picked by the stored movies and people by the stored credits, so no
+    dump is cleaned twice.
     """
-    graph = load_graph(spark, data_dir)
     root = graph_root(spark, data_dir)
-    _, movie_rows = save_table(graph.movies, root, "movies")
-    credits_path, credit_rows = save_table(graph.credits, root, "credits")
-    # A person is kept exactly when the stored credits name them, so people are
-    # picked from the name dump by the stored credits' ids rather than by
-    # cleaning the raw credit dump a second time.
-    stored_credits = spark.read.parquet(credits_path)
-    people = catalog.build_people(read_dump(spark, data_dir, "name_basics"), stored_credits)
-    _, people_rows = save_table(people, root, "people")
-    return spark.createDataFrame(
-        [("movies", movie_rows), ("people", people_rows), ("credits", credit_rows)],
-        "table_name STRING, row_count BIGINT",
-    )
+    names = read_dump(spark, data_dir, "name_basics", fmt)
+    entries = [write_version(movies, root, "movies")]
+    kept = catalog.kept_credits(read_dump(spark, data_dir, "title_principals", fmt), spark.read.parquet(entries[0][2]))
+    entries.append(write_version(catalog.build_credits(kept, names), root, "credits"))
+    entries.append(write_version(catalog.build_people(names, spark.read.parquet(entries[1][2])), root, "people"))
+    commit(spark, root, entries)
+    return {name: rows for name, _, _, rows in entries}
+
+
+def ingest_graph(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Cleans the dumps (``parquet`` or ``tsv``), stores movies, people and credits, and
+    reports row counts."""
+    counts = store_graph(spark, data_dir, load_graph(spark, data_dir, fmt).movies, fmt)
+    return spark.createDataFrame([(name, counts[name]) for name in GRAPH_TABLES], "table_name STRING, row_count BIGINT")
 
 
 def stored_graph(spark: SparkSession, data_dir: str) -> catalog.Graph:
-    """The graph as last committed by ``ingest_graph`` for this input.
+    """The graph as last committed for this input.
 
-    Queries run on it skip the cleaning cascade and read narrow Parquet tables.
-    Each table is located when first used; a table never committed raises
+    Queries run on it skip the cleaning cascade and read narrow Parquet tables.  All three
+    tables come from one look at the store; a table never committed raises
     ``FileNotFoundError``.
     """
-    root = graph_root(spark, data_dir)
-    return catalog.Graph(*[(lambda name=name: load_table(spark, root, name)) for name in ("movies", "people", "credits")])
+    return catalog.Graph(*load_tables(spark, graph_root(spark, data_dir), GRAPH_TABLES))

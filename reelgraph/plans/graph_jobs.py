@@ -14,10 +14,10 @@ from reelgraph.operators import graph_search as gs
 from reelgraph.operators import network
 from reelgraph.operators import pairs
 from reelgraph.operators import people as ppl
+from reelgraph.operators.catalog import Graph
 from reelgraph.plans.catalog_jobs import load_graph
-from reelgraph.session import shared_dir, warehouse_dir
-from reelgraph import schemas
-from reelgraph.sources.reports import read_report, write_report
+from reelgraph.plans.report_jobs import store_best_genres
+from reelgraph.session import shared_dir
 
 DEFAULT_PERSON = "nm0000002"
 DEFAULT_OTHER_PERSON = "nm0000001"
@@ -71,25 +71,27 @@ def person_neighborhood_all(spark: SparkSession, data_dir: str, limit: int = gs.
     return gs.person_neighborhood_all(load_graph(spark, data_dir), limit)
 
 
-def _search_paths(spark: SparkSession, data_dir: str, name: str | None, limit: int):
+def search_paths(g: Graph, name: str | None = None, limit: int = gs.DEFAULT_PATH_LIMIT) -> DataFrame:
     """The person search's paths, at most ``limit`` rows, checkpointed to the
     shared folder once so both subgraph tables read them without searching again."""
-    g = load_graph(spark, data_dir)
-    shared_dir(spark)
-    paths = gs.person_neighborhood(g, name if name is not None else gs.name_of(g.people, DEFAULT_PERSON), limit)
-    return g, paths.checkpoint()
+    shared_dir(g.people.sparkSession)
+    return gs.person_neighborhood(g, name if name is not None else gs.name_of(g.people, DEFAULT_PERSON), limit).checkpoint()
 
 
 def subgraph_nodes(spark: SparkSession, data_dir: str, name: str | None = None, limit: int = gs.DEFAULT_PATH_LIMIT) -> DataFrame:
     """Vertices of the person-search subgraph, captioned for drawing."""
-    g, paths = _search_paths(spark, data_dir, name, limit)
-    return gs.subgraph_nodes(paths, g)
+    g = load_graph(spark, data_dir)
+    return gs.subgraph_nodes(search_paths(g, name, limit), g)
 
 
 def subgraph_edges(spark: SparkSession, data_dir: str, name: str | None = None, limit: int = gs.DEFAULT_PATH_LIMIT) -> DataFrame:
     """Edges of the person-search subgraph, each credit once."""
-    _, paths = _search_paths(spark, data_dir, name, limit)
-    return gs.subgraph_edges(paths)
+    return gs.subgraph_edges(search_paths(load_graph(spark, data_dir), name, limit))
+
+
+def title_subgraph(spark: SparkSession, data_dir: str, title: str | None = None, limit: int = gs.DEFAULT_PATH_LIMIT) -> DataFrame:
+    """Nodes and edges of the search for each title, or for one."""
+    return gs.title_subgraph(load_graph(spark, data_dir), title, limit)
 
 
 def co_credits(spark: SparkSession, data_dir: str, left_roles=None, right_roles=None) -> DataFrame:
@@ -115,6 +117,13 @@ def pair_ratings_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.pair_ratings_by_name(load_graph(spark, data_dir))
 
 
+def actor_director_ratings(
+    spark: SparkSession, data_dir: str, left_roles=pairs.ACTING_ROLES, right_roles=pairs.DIRECTING_ROLES
+) -> DataFrame:
+    """Mean movie rating of every actor and director who worked together."""
+    return pairs.actor_director_ratings(load_graph(spark, data_dir), left_roles, right_roles)
+
+
 def top_pair_by_id(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """The best-rated pair of people by id, with names."""
     return pairs.top_pair_by_id(load_graph(spark, data_dir), k)
@@ -167,10 +176,7 @@ def person_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_genre_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's best genre, stored as one CSV report sorted by name."""
-    report = ppl.best_genre_per_person(load_graph(spark, data_dir))
-    path = f"{warehouse_dir(spark, data_dir)}/reports/best_genre_per_person"
-    write_report(report, path, ["person"], single_file=False)
-    return read_report(spark, path, schemas.BEST_GENRE_REPORT_DDL).orderBy("person")
+    return store_best_genres(load_graph(spark, data_dir), data_dir)
 
 
 def best_genre_page(spark: SparkSession, data_dir: str, page: int = 2, per_page: int = ppl.DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -179,6 +185,13 @@ def best_genre_page(spark: SparkSession, data_dir: str, page: int = 2, per_page:
     return ppl.paginate(report, ["person"], page, per_page)
 
 
+def person_filmography_page(
+    spark: SparkSession, data_dir: str, name: str | None = None, page: int | None = None, per_page: int = ppl.DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """Every name's credits by year in pages; one name or page can be asked for."""
+    return ppl.filmography_pages(load_graph(spark, data_dir), name, page, per_page)
+
+
 def person_best_genre(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """The single highest-rated genre of one name."""
     g = load_graph(spark, data_dir)

@@ -28,17 +28,20 @@ def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.rating_features(load_graph(spark, data_dir).movies)
 
 
-def input_signature(spark: SparkSession, data_dir: str) -> str:
+def input_signature(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> str:
     """A hash of the names, sizes and dates of the files that the model is trained on."""
-    files = [read_dump(spark, data_dir, name).select("_metadata.*") for name in ("title_basics", "title_ratings")]
+    files = [read_dump(spark, data_dir, name, fmt).select("_metadata.*") for name in ("title_basics", "title_ratings")]
     marks = files[0].unionByName(files[1]).select(F.xxhash64("file_path", "file_size", "file_modification_time").alias("mark"))
     return marks.distinct().agg(F.md5(F.array_join(F.array_sort(F.collect_list("mark")), ",").cast("binary"))).first()[0]
 
 
-def train_and_store(spark: SparkSession, data_dir: str):
-    """Train on the whole input, store the model, and note which input it belongs to."""
-    signature = spark.createDataFrame([(input_signature(spark, data_dir),)], "signature string")
-    model = classifier.train_rating_model(load_graph(spark, data_dir).movies)
+def train_and_store(spark: SparkSession, data_dir: str, movies: DataFrame | None = None, fmt: str = "parquet"):
+    """Train on the whole input, store the model, and note which input it belongs to.
+
+    ``movies`` are those of the input where they are stored already.
+    """
+    signature = spark.createDataFrame([(input_signature(spark, data_dir, fmt),)], "signature string")
+    model = classifier.train_rating_model(load_graph(spark, data_dir, fmt).movies if movies is None else movies)
     path = model_path(spark, data_dir)
     classifier.save_model(model, path)
     save_table(signature, warehouse_dir(spark, data_dir), MODEL_INPUT)
@@ -74,3 +77,8 @@ def score_catalog_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy on a 10% holdout after training on the other 90%."""
     return classifier.holdout_accuracy(load_graph(spark, data_dir).movies)
+
+
+def rating_band_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out movies by true and predicted band."""
+    return classifier.rating_band_confusion(load_graph(spark, data_dir).movies)

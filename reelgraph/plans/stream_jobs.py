@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgraph import schemas
 from reelgraph.operators import catalog, reports
-from reelgraph.plans.catalog_jobs import graph_root, load_graph, read_dumps
+from reelgraph.operators.changes import graph_changes
+from reelgraph.plans.catalog_jobs import graph_root, load_graph, read_dumps, store_graph, stored_graph
 from reelgraph.session import warehouse_dir
 from reelgraph.sources.reports import read_report, write_report
 from reelgraph.sources.tables import load_table, save_table, table_exists
@@ -68,6 +69,18 @@ def upsert_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, root, MOVIES_TABLE)
 
 
+def refresh_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the graph that follows from the latest rating revisions, and lists what they change.
+
+    Movies that reach the vote limit bring in their credits and people, and those that fall
+    below it take them out.  The list compares the stored graph with that of the dumps, so
+    it is the same however often the revisions are applied.
+    """
+    latest = stream_rating_revisions(spark, data_dir)
+    store_graph(spark, data_dir, revised_movies(spark, data_dir, latest))
+    return graph_changes(load_graph(spark, data_dir), stored_graph(spark, data_dir))
+
+
 def stream_genre_decade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the revision feed and rewrites the genre and decade report after
     each batch from the movies with revised ratings."""

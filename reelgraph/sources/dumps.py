@@ -33,12 +33,10 @@ def read_dump(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet
     ``name_basics``) with its declared columns, ``\\N`` still as text."""
     columns = DUMP_COLUMNS[name]
     if fmt == "parquet":
-        df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    elif fmt == "tsv":
-        df = scan_tsv(spark, f"{data_dir.rstrip('/')}/{name}.tsv")
-    else:
-        raise ValueError(f"unknown dump format {fmt!r}")
-    return select_declared(df, columns)
+        return select_declared(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), columns)
+    if fmt == "tsv":
+        return scan_tsv(spark, f"{data_dir.rstrip('/')}/{name}.tsv", columns)
+    raise ValueError(f"unknown dump format {fmt!r}")
 
 
 def scan_tsv(spark: SparkSession, path: str | list[str], columns: dict[str, T.DataType] | None = None) -> DataFrame:
@@ -46,7 +44,8 @@ def scan_tsv(spark: SparkSession, path: str | list[str], columns: dict[str, T.Da
 
     Every cell is read as text; with ``columns`` the named columns are selected by
     header and cast.  A leading double quote stays part of the value, outer
-    spaces and the text ``NA`` are kept, and ``\\N`` stays text.
+    spaces and the text ``NA`` are kept, ``\\N`` stays text and an empty field is
+    empty text, not null.
     """
     df = (
         spark.read.option("header", True)
@@ -59,4 +58,4 @@ def scan_tsv(spark: SparkSession, path: str | list[str], columns: dict[str, T.Da
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return select_declared(df, columns) if columns else df
+    return (select_declared(df, columns) if columns else df).na.fill("")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved_table(df: DataFrame) -> DataFrame:
+    """The rows written as a table in the shared folder.
+
+    Spark takes the size of a table from its files, where a checkpoint keeps the estimate of the
+    plan behind it.  So joins with a small table broadcast it, and leave the other side in place.
+    """
+    path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keep_listed(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents whose id is in ``ids``, one row for each id.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.documents import WORD, saved
+from reelgraph.llm.documents import WORD, saved, saved_table
 
 WINDOW_WORDS = 5
 SYMBOLS = r"[#*$%&|<>]"
@@ -133,7 +133,7 @@ def outlier_distances(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     groups = [f"g{i}" for i in range(len(group_cols))]
     rows = rows.select("*", *[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(g) for g, c in zip(groups, group_cols)])
     # What is known of each group is saved before it is joined, so no step computes it again.
-    sizes = saved(rows.groupBy(*groups).agg((F.count(F.lit(1)) < LEAST_ROWS).alias("small")))
+    sizes = saved_table(rows.groupBy(*groups).agg((F.count(F.lit(1)) < LEAST_ROWS).alias("small")))
     pooled = [F.when(F.col("small"), F.lit("pooled")).otherwise(F.col(g)).alias(g) for g in groups[1:]]
     others = [c for c in rows.columns if c not in groups]
     points = saved(rows.join(sizes, groups).select(*others, groups[0], *pooled))
@@ -147,16 +147,16 @@ def outlier_distances(rows: DataFrame, group_cols: list[str]) -> DataFrame:
         F.array(*[F.expr(f"q{i}[1]") for i in range(d)]).alias("centre"),
         F.expr("array(" + ", ".join(spread[i] if i == j else "0D" for i in range(d) for j in range(i + 1)) + ")").alias("factor"),
     )
-    estimate = saved(start)
+    estimate = saved_table(start)
     distance = F.expr(_distance("centre", "factor"))
     near = F.percentile_approx("distance", F.lit(SHARE), F.lit(1000))
     for _ in range(STEPS):
         measured = points.select("x", *groups).join(estimate, groups).select("x", *groups, distance.alias("distance"))
-        limits = saved(measured.groupBy(*groups).agg(near.alias("limit")))
-        estimate = saved(_fitted(measured.join(limits, groups).where("distance <= limit"), groups))
+        limits = saved_table(measured.groupBy(*groups).agg(near.alias("limit")))
+        estimate = saved_table(_fitted(measured.join(limits, groups).where("distance <= limit"), groups))
     measured = points.select("x", *groups).join(estimate, groups).select(*groups, distance.alias("distance"))
-    scale = saved(measured.groupBy(*groups).agg(F.percentile_approx("distance", F.lit(0.5), F.lit(1000)).alias("half")))
-    estimate = saved(estimate.join(scale, groups))
+    scale = saved_table(measured.groupBy(*groups).agg(F.percentile_approx("distance", F.lit(0.5), F.lit(1000)).alias("half")))
+    estimate = saved_table(estimate.join(scale, groups))
     scaled = distance * CHI_SQUARE_MEDIAN / F.greatest(F.col("half"), F.lit(CHI_SQUARE_MEDIAN))
     return points.join(estimate, groups, "left").select(*[c for c in points.columns if c not in groups], scaled.alias("distance"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelgraph.functions.ratings import exact_mean, tenths
 from reelgraph.operators.catalog import Graph
 from reelgraph.operators.graph_search import _value
+from reelgraph.session import shared_dir
 
 DEFAULT_PAGE_SIZE = 20
 # Sorts credits without a year last.
@@ -81,20 +82,30 @@ def person_best_genre(graph: Graph, name: str | Column) -> DataFrame:
 def paginate(report: DataFrame, order_by: list[str], page: int = 1, per_page: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One 1-based page of ``report`` with has_prev, has_next and total.
 
-    Sort, offset and limit stay adjacent, so Spark keeps only the rows up to the
-    page end per task; the total is a scalar subquery, not a join.
+    The report is saved in ordered blocks.  Their row counts tell which blocks hold the
+    page, and only those are sorted, so a late page costs no more than an early one.
     """
     if page < 1 or per_page < 1:
         raise ValueError("page and per_page must be at least 1")
     start = (page - 1) * per_page
-    total = report.select(F.count(F.lit(1))).scalar()
+    end = start + per_page
+    shared_dir(report.sparkSession)
+    blocked = report.repartitionByRange(*order_by).withColumn("block", F.spark_partition_id()).checkpoint()
+    blocks = blocked.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
+    blocks = blocks.select(
+        "block",
+        "n",
+        (F.sum("n").over(Window.orderBy("block")) - F.col("n")).alias("before"),
+        F.sum("n").over(Window.partitionBy()).alias("total"),
+    )
+    holding = blocks.where((F.col("before") < end) & (F.col("before") + F.col("n") > start)).drop("n")
+    place = F.row_number().over(Window.partitionBy("block").orderBy(*order_by)) - 1
     return (
-        report.orderBy(*order_by)
-        .offset(start)
-        .limit(per_page)
-        .withColumn("has_prev", F.lit(start > 0))
-        .withColumn("has_next", F.lit(start + per_page) < total)
-        .withColumn("total", total.cast("bigint"))
+        blocked.join(holding, "block")
+        .withColumn("position", F.col("before") + place)
+        .where((F.col("position") >= start) & (F.col("position") < end))
+        .orderBy("position")
+        .select(*report.columns, F.lit(start > 0).alias("has_prev"), (F.lit(end) < F.col("total")).alias("has_next"), "total")
     )
 
 

@@ -145,3 +145,18 @@ def test_paging_flags(graph):
     assert [(r.person, r.has_prev, r.has_next, r.total) for r in page] == [("Cy O'Neil", True, False, 3)]
     with pytest.raises(ValueError):
         people.paginate(report, ["person"], page=0)
+
+
+def test_pages_join_up_to_the_report(spark):
+    report = spark.range(101).selectExpr("id * 37 % 101 AS place", "id AS value")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # small blocks stay apart
+    try:
+        pages = [people.paginate(report, ["place"], page, 40).collect() for page in (1, 2, 3, 4)]
+    finally:
+        spark.conf.set(setting, before)
+    assert [r.place for page in pages for r in page] == list(range(101))
+    assert [{(r.has_prev, r.has_next, r.total) for r in page} for page in pages] == [
+        {(False, True, 101)}, {(True, True, 101)}, {(True, False, 101)}, set()
+    ]

@@ -120,6 +120,26 @@ def _fitted(rows: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
+def _estimate_plan(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """For each group, the ``cell`` that its rows are measured by and all ``cells`` they enter.
+
+    A cell is a set of rows with one estimate, and named by an array: a group by its values,
+    the small groups of a language by its value and ``pooled``, a whole language by its value
+    alone, and the whole table by nothing.
+    """
+    sizes = saved_table(rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")))
+    small = F.col("n") < LEAST_ROWS
+    wholes = saved_table(sizes.groupBy(groups[0]).agg(F.sum(F.when(small, F.col("n")).otherwise(0)).alias("pool"), F.sum("n").alias("whole")))
+    table = F.array().cast("array<string>")
+    language = F.array(groups[0])
+    pool_fits, language_fits = F.col("pool") >= LEAST_ROWS, F.col("whole") >= LEAST_ROWS
+    own = F.when(~small, F.array(*groups)).when(pool_fits, F.array(F.col(groups[0]), F.lit("pooled"))).when(language_fits, language).otherwise(table)
+    cells = [own, F.when((F.col("pool") > 0) & ~pool_fits & language_fits, language)]
+    if not wholes.where(~language_fits).isEmpty():
+        cells.append(table)
+    return saved_table(sizes.join(wholes, groups[0]).select(*groups, own.alias("cell"), F.array_distinct(F.array_compact(F.array(*cells))).alias("cells")))
+
+
 def outlier_distances(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     """Add ``distance``: how far ``x`` lies from the ordinary documents of its group.
 
@@ -128,22 +148,21 @@ def outlier_distances(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     determinant of the covariance.  Distances are scaled so that their median is that of
     a normal sample.  Null group values form groups of their own.  Groups of fewer than
     ``LEAST_ROWS`` rows are pooled under their first group column.  Where even the pool is
-    smaller, there is no estimate, and a null distance.
+    smaller, its rows are measured by all rows with the same first group column, and where
+    those are too few, by the whole table, however small it is.
     """
     groups = [f"g{i}" for i in range(len(group_cols))]
     rows = rows.select("*", *[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(g) for g, c in zip(groups, group_cols)])
     # What is known of each group is saved before it is joined, so no step computes it again.
-    sizes = saved_table(rows.groupBy(*groups).agg((F.count(F.lit(1)) < LEAST_ROWS).alias("small")))
-    pooled = [F.when(F.col("small"), F.lit("pooled")).otherwise(F.col(g)).alias(g) for g in groups[1:]]
-    others = [c for c in rows.columns if c not in groups]
-    points = saved(rows.join(sizes, groups).select(*others, groups[0], *pooled))
+    points = saved(rows.join(_estimate_plan(rows, groups), groups).drop(*groups))
+    samples = points.select("x", F.explode("cells").alias("cell"))
     d = len(FEATURES)
-    middle = points.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"), *[F.percentile_approx(F.expr(f"x[{i}]"), F.expr("array(0.25, 0.5, 0.75)"), 1000).alias(f"q{i}") for i in range(d)]
+    middle = samples.groupBy("cell").agg(
+        *[F.percentile_approx(F.expr(f"x[{i}]"), F.expr("array(0.25, 0.5, 0.75)"), 1000).alias(f"q{i}") for i in range(d)]
     )
     spread = [f"greatest((q{i}[2] - q{i}[0]) / 1.349, {LEAST_SPREAD[i]}D)" for i in range(d)]
-    start = middle.where(F.col("n") >= LEAST_ROWS).select(
-        *groups,
+    start = middle.select(
+        "cell",
         F.array(*[F.expr(f"q{i}[1]") for i in range(d)]).alias("centre"),
         F.expr("array(" + ", ".join(spread[i] if i == j else "0D" for i in range(d) for j in range(i + 1)) + ")").alias("factor"),
     )
@@ -151,22 +170,22 @@ def outlier_distances(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     distance = F.expr(_distance("centre", "factor"))
     near = F.percentile_approx("distance", F.lit(SHARE), F.lit(1000))
     for _ in range(STEPS):
-        measured = points.select("x", *groups).join(estimate, groups).select("x", *groups, distance.alias("distance"))
-        limits = saved_table(measured.groupBy(*groups).agg(near.alias("limit")))
-        estimate = saved_table(_fitted(measured.join(limits, groups).where("distance <= limit"), groups))
-    measured = points.select("x", *groups).join(estimate, groups).select(*groups, distance.alias("distance"))
-    scale = saved_table(measured.groupBy(*groups).agg(F.percentile_approx("distance", F.lit(0.5), F.lit(1000)).alias("half")))
-    estimate = saved_table(estimate.join(scale, groups))
+        measured = samples.join(estimate, "cell").select("x", "cell", distance.alias("distance"))
+        limits = saved_table(measured.groupBy("cell").agg(near.alias("limit")))
+        estimate = saved_table(_fitted(measured.join(limits, "cell").where("distance <= limit"), ["cell"]))
+    measured = samples.join(estimate, "cell").select("cell", distance.alias("distance"))
+    scale = saved_table(measured.groupBy("cell").agg(F.percentile_approx("distance", F.lit(0.5), F.lit(1000)).alias("half")))
+    estimate = saved_table(estimate.join(scale, "cell"))
     scaled = distance * CHI_SQUARE_MEDIAN / F.greatest(F.col("half"), F.lit(CHI_SQUARE_MEDIAN))
-    return points.join(estimate, groups, "left").select(*[c for c in points.columns if c not in groups], scaled.alias("distance"))
+    return points.join(estimate, "cell").select(*[c for c in points.columns if c not in ("cell", "cells")], scaled.alias("distance"))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source"), cutoff: float = CUTOFF) -> DataFrame:
     """One row per document: its statistics, ``base_failed``, ``distance`` and ``kept``.
 
     A document is kept when it breaks no fixed limit and its distance is at most ``cutoff``.
-    Texts that break a limit don't enter the estimates.  Where a group is too small for an
-    estimate, the fixed limits alone decide.  An empty table gives an empty result.
+    Texts that break a limit don't enter the estimates, and have a null distance.  An empty
+    table gives an empty result.
     """
     rows = text_statistics(docs, id_col, text_col, keep=group_cols)
     rows = saved(rows.select("*", breaks_limits().alias("base_failed"), F.array(*transformed()).alias("x")))

@@ -192,12 +192,15 @@ def identify_language(docs: DataFrame, network: ByteNetwork | None, id_col: str
 
 
 def drop_unknown_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The documents whose text has a language; a missing label is filled with the prediction.
+    """The documents whose text has a letter; a missing label is filled with the prediction.
 
-    The network learns from the documents that have a label.
+    The network learns from the documents that have a label.  Where none has one, there is
+    nothing to predict from, and missing labels stay null.
     """
+    lettered = docs.where(F.col(text_col).rlike(r"\p{L}"))
     network = train_language_network(docs, text_col=text_col, lang_col=lang_col)
-    found = with_language(docs, network, text_col, "predicted language", "its probability")
+    if network is None:
+        return lettered
+    found = with_language(lettered, network, text_col, "predicted language", "its probability")
     label = F.coalesce(F.col(lang_col), F.col("predicted language")).alias(lang_col)
-    kept = found.where(F.col("predicted language") != UNKNOWN)
-    return kept.select(*[label if c == lang_col else F.col(f"`{c}`") for c in docs.columns])
+    return found.select(*[label if c == lang_col else F.col(f"`{c}`") for c in docs.columns])

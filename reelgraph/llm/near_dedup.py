@@ -3,6 +3,7 @@
 Ordinary banding hashes every table's key anew.  Here two small collections of keys are
 computed, and each pair of one key from either forms a table, so 12 + 12 keys stand for
 144 tables.  A pair of texts meets in a table when it agrees on a key of both collections.
+The less similar texts may be, the more keys are taken, so that few pairs are missed.
 
 1. Equal shingle sets become one node, whose keys are computed once.
 2. Keys that only one node has are dropped, and the rest are paired.  The nodes of a table
@@ -15,6 +16,7 @@ computed, and each pair of one key from either forms a table, so 12 + 12 keys st
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,13 +29,16 @@ from reelgraph.llm.documents import keep_listed, saved
 from reelgraph.llm.text_blocks import Block, mix, text_blocks, window_hashes, words
 from reelgraph.operators.components import connected_components
 
-KEYS = 12  # keys in each of the two collections
 ROWS = 4  # minimum hashes in a key: sets of similarity 0.85 agree on one half the time
+MISSED = 0.00015  # chance that a pair just similar enough agrees on no key of a collection
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 2_000_000
 COLUMNS_AT_ONCE = 4096
 
-_SEEDS = np.random.default_rng(2027).integers(1, 1 << 32, (2 * KEYS * ROWS, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
+
+def keys_needed(similarity: float) -> int:
+    """Keys in each of the two collections for texts of this similarity or more."""
+    return math.ceil(math.log(MISSED) / math.log1p(-min(similarity**ROWS, 0.99)))
 
 
 def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,24 +64,25 @@ def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(owners, np.arange(len(block) + 1))
 
 
-def minhash_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Both collections' keys of each non-empty row: one array row of 2 * KEYS values."""
+def minhash_keys(hashes: np.ndarray, starts: np.ndarray, n_keys: int) -> np.ndarray:
+    """Both collections' keys of each non-empty row: one array row of 2 * ``n_keys`` values."""
+    seeds = np.random.default_rng(2027).integers(1, 1 << 32, (2 * n_keys * ROWS, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
     low = (hashes >> np.uint64(32)).astype(np.uint32)
-    least = np.empty((len(starts), len(_SEEDS)), np.uint64)
-    for i, (factor, add) in enumerate(_SEEDS):
+    least = np.empty((len(starts), len(seeds)), np.uint64)
+    for i, (factor, add) in enumerate(seeds):
         value = low * factor
         value += add
         value ^= value >> np.uint32(15)
         value *= np.uint32(0x2C1B3C6D)
         value ^= value >> np.uint32(13)
         least[:, i] = np.minimum.reduceat(value, starts)
-    keys = np.zeros((len(starts), 2 * KEYS), np.uint64)
+    keys = np.zeros((len(starts), 2 * n_keys), np.uint64)
     for i in range(ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + least[:, i::ROWS] + np.uint64(1))
     return keys
 
 
-def signatures(docs: DataFrame, size: int) -> DataFrame:
+def signatures(docs: DataFrame, size: int, n_keys: int) -> DataFrame:
     """id, size of the shingle set, a hash of the whole set, and both collections' keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +93,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
             keys: list = [None] * len(block)
             prints = np.zeros((len(block), 2), np.uint64)
             if len(full):
-                for i, row in zip(full.tolist(), minhash_keys(hashes, starts[full]).view(np.int64)):
+                for i, row in zip(full.tolist(), minhash_keys(hashes, starts[full], n_keys).view(np.int64)):
                     keys[i] = row
                 prints[full, 0] = np.add.reduceat(mix(hashes.copy()), starts[full])
                 prints[full, 1] = np.add.reduceat(mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5)), starts[full])
@@ -105,13 +111,13 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sign, "id long, n_shingles long, print_a long, print_b long, keys array<long>")
 
 
-def candidate_clusters(nodes: DataFrame) -> DataFrame:
+def candidate_clusters(nodes: DataFrame, n_keys: int) -> DataFrame:
     """Nodes that meet in a table, connected: ``node`` and ``component``."""
     single = nodes.select("id", F.posexplode("keys").alias("place", "key"))
     shared = single.groupBy("place", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     kept = single.join(shared, ["place", "key"])
-    first = F.when(F.col("place") < KEYS, F.struct("place", "key"))
-    second = F.when(F.col("place") >= KEYS, F.struct("place", "key"))
+    first = F.when(F.col("place") < n_keys, F.struct("place", "key"))
+    second = F.when(F.col("place") >= n_keys, F.struct("place", "key"))
     sides = kept.groupBy("id").agg(F.collect_list(first).alias("first"), F.collect_list(second).alias("second"))
     tables = sides.select("id", F.explode("first").alias("f"), "second").select("id", "f", F.explode("second").alias("s"))
     tables = saved(tables.select("id", F.xxhash64("f", "s").alias("table")))
@@ -208,11 +214,12 @@ def near_duplicates(
     """
     rows = docs.where(F.col(id_col).isNotNull())
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    signed = saved(signatures(rows, shingle_words))
+    n_keys = keys_needed(share / of)
+    signed = saved(signatures(rows, shingle_words, n_keys))
     full = signed.where("n_shingles > 0")
     prints = ["n_shingles", "print_a", "print_b"]
     nodes = full.groupBy(*prints).agg(F.min("id").alias("node"))
-    clusters = candidate_clusters(full.join(nodes, prints).where("id = node").dropDuplicates(["id"]).select("id", "keys"))
+    clusters = candidate_clusters(full.join(nodes, prints).where("id = node").dropDuplicates(["id"]).select("id", "keys"), n_keys)
     sized = signed.select("id", "n_shingles").distinct().join(clusters.withColumnRenamed("node", "id"), "id")
     weight = F.greatest(F.count(F.lit(1)) / F.lit(BLOCK_DOCS), F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))
     blocks = sized.groupBy("component").agg(F.ceil(weight).cast("int").alias("blocks"))

@@ -4,7 +4,7 @@ import re
 from itertools import combinations
 
 from reelgraph.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from reelgraph.llm.near_dedup import drop_near_duplicates, near_duplicates
+from reelgraph.llm.near_dedup import ROWS, drop_near_duplicates, keys_needed, near_duplicates
 from reelgraph.llm.repeated_passages import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
@@ -49,6 +49,13 @@ def test_near_duplicates_match_all_pairs(docs, rows):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_components(rows, size, share)
 
 
+def test_pairs_at_any_threshold_are_rarely_missed():
+    for similarity in (0.7, 0.8, 0.85, 0.95):
+        no_key = (1 - similarity**ROWS) ** keys_needed(similarity)
+        assert 1 - (1 - no_key) ** 2 <= 0.0003
+    assert keys_needed(0.85) == 12
+
+
 def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     from reelgraph.llm import near_dedup
 

@@ -36,10 +36,11 @@ def saved_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_listed(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents whose id is in ``ids``, one row for each id.
+def keep_listed(docs: DataFrame, listed: DataFrame, id_col: str, *others: str) -> DataFrame:
+    """The documents whose id and ``others`` are in ``listed``, one row for each of these.
 
     A row without an id can't be listed, so it stays.
     """
-    listed = docs.join(ids.select(id_col).distinct(), id_col).select(docs.columns).dropDuplicates([id_col])
+    keys = [id_col, *others]
+    listed = docs.join(listed.select(keys).distinct(), keys).select(docs.columns).dropDuplicates(keys)
     return listed.unionByName(docs.where(F.col(id_col).isNull()))

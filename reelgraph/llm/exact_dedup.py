@@ -71,6 +71,10 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without their exact copies; columns stay as they are."""
-    labels = exact_duplicates(docs, id_col, text_col)
-    return keep_listed(docs, labels.where("kept").select(id_col), id_col)
+    """The documents without their exact copies; columns stay as they are.
+
+    Different texts that share an id all stay.
+    """
+    labels = exact_duplicates(docs, id_col, text_col).withColumnRenamed("text_sha256", "content hash")
+    content = without_white_space(F.coalesce(F.col(text_col), F.lit("")))
+    return keep_listed(docs.withColumn("content hash", F.sha2(content, 256)), labels.where("kept"), id_col, "content hash").drop("content hash")

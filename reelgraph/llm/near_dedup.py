@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.documents import keep_listed, saved
+from reelgraph.llm.documents import keep_listed, saved, saved_table
 from reelgraph.llm.text_blocks import Block, mix, text_blocks, window_hashes, words
 from reelgraph.operators.components import connected_components
 
@@ -237,7 +237,18 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The documents with one of each group of near copies; columns stay as they are."""
-    labels = near_duplicates(docs, id_col=id_col, **settings)
-    return keep_listed(docs, labels.where("kept").select(id_col), id_col)
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """The documents with one of each group of near copies; columns stay as they are.
+
+    Different texts that share an id are documents of their own: all but one of them are
+    compared under a hash of id and text.
+    """
+    number, content = F.col(id_col).cast("long"), F.xxhash64(text_col)
+    texts = docs.select(number.alias("own id"), content.alias("content"))
+    shared = texts.groupBy("own id").agg(F.min("content").alias("first text"), F.max("content").alias("last text"))
+    shared = saved_table(shared.where(F.col("first text") < F.col("last text")).drop("last text"))
+    rows = docs.withColumn("own id", number).join(shared, "own id", "left")
+    own = F.when(content != F.col("first text"), F.xxhash64("own id", text_col)).otherwise(F.col("own id"))
+    rows = rows.select(*[F.col(f"`{c}`") for c in docs.columns], own.alias("own id"))
+    labels = near_duplicates(rows, id_col="own id", text_col=text_col, **settings)
+    return keep_listed(rows, labels.where("kept"), "own id").drop("own id")

@@ -71,6 +71,15 @@ def test_dropping_near_duplicates_leaves_one_of_each_group(docs, rows):
     assert {r["doc_id"] for r in drop_near_duplicates(docs).collect()} == kept
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    texts = [" ".join(f"{start}{i}" for i in range(50)) for start in "abc"]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[2]), (3, texts[1] + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, drop_exact_duplicates(docs.union(docs)).collect())) == sorted(rows)
+    left = [r["text"][0] for r in drop_near_duplicates(docs).collect()]
+    assert sorted(left) == ["a", "b", "c"]
+
+
 def test_repeated_passages_match_a_scan_in_order(docs, rows):
     seen, want = set(), {}
     for doc_id, text, *_ in sorted(rows, key=lambda r: r[0]):

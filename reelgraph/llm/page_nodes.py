@@ -9,6 +9,8 @@ import numpy as np
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN = frozenset("head title script style noscript template svg iframe object textarea select".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+FOREIGN = frozenset(("svg", "math"))  # only these and what is in them can end at their own slash
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
@@ -73,6 +75,8 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close("head")  # </head> and <body> may be left out
         if tag == "br" or tag == "hr":
             self._add(" ")
         if tag in VOID:
@@ -100,11 +104,15 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash of <div/>
+        if tag not in VOID and (tag in FOREIGN or any(name in FOREIGN for name, _ in self.open)):
+            self._close(tag)
 
     def handle_endtag(self, tag: str) -> None:
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._close("head")
         self._add(data)
 
     def _add(self, data: str) -> None:

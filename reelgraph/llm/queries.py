@@ -13,10 +13,12 @@ from reelgraph.llm import (
     byte_bpe,
     exact_dedup,
     language_id,
+    license_scan,
     main_text,
     mixing,
     near_dedup,
     quality,
+    ranked_search,
     repeated_passages,
     secret_scan,
     token_files,
@@ -25,6 +27,15 @@ from reelgraph.llm.documents import n_words
 from reelgraph.session import shared_dir
 
 
+# Phrases that name a licence whatever else is said of it, and their labels.
+LICENSE_PHRASES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -106,3 +117,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.train_language_network(docs.where(~held_out))
     found = language_id.identify_language(docs, network)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names: places of the common phrases, and labels of all."""
+    found = license_scan.find_licenses(table(spark, folder, "documents"), LICENSE_PHRASES)
+    listed = "array_join(array_sort(array_distinct(transform({}, s -> s.label))), ',')"
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.expr("CAST(array_min(phrases.start) AS long)").alias("first_word"),
+        F.expr("CAST(array_max(phrases.start) AS long)").alias("last_word"),
+        F.expr(listed.format("phrases")).alias("base_labels"),
+        F.expr(listed.format("concat(phrases, licenses)")).alias("labels"),
+        F.expr("greatest({}, {})".format(*map(license_scan.certainty_sql, ("phrases", "licenses")))).alias("score"),
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_search.ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

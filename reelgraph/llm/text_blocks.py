@@ -122,9 +122,9 @@ class Words:
         return np.repeat(np.arange(len(self.starts) - 1), self.counts())
 
 
-def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word begins and ends in the block's data."""
-    inside = ~SPACE[block.data]
+def word_spans(block: Block, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends in the block's data; ``gaps`` marks the bytes between words."""
+    inside = ~gaps[block.data]
     edge = np.zeros(len(inside) + 1, bool)  # a text's first byte starts a new word
     edge[block.offsets] = True
     before, after = np.zeros(len(inside), bool), np.zeros(len(inside), bool)
@@ -133,8 +133,8 @@ def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return begins, np.flatnonzero(inside & (~after | edge[1:])) + 1
 
 
-def words(block: Block, fold: bool = False) -> Words:
-    begins, ends = word_spans(block)
+def words(block: Block, fold: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    begins, ends = word_spans(block, gaps)
     return Words(
         piece_hashes(block.data, begins, ends, fold),
         begins,

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from reelgraph.llm.documents import saved_table
 from reelgraph.llm.text_blocks import Block, text_blocks
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-FILTERS = 8  # of each width
+FILTERS = 8  # of each width, and more for many languages
 WINDOWS_PER_LANGUAGE = 1_500  # about how many windows of each language are trained on
-MOST_LANGUAGES = 400
+MOST_WINDOWS = 200_000  # of all languages together
 EPOCHS = 8
 UNKNOWN = "und"
 
@@ -66,8 +67,9 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def fit_network(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: int = 7) -> ByteNetwork:
     """Minimise the cross-entropy by Adam over small batches."""
     random = np.random.default_rng(seed)
-    filters = {w: random.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS}
-    weights = random.normal(0, 0.3, (FILTERS * len(WIDTHS), len(languages))).astype(np.float32)
+    n_filters = min(max(FILTERS, len(languages) // 2), 8 * FILTERS)
+    filters = {w: random.normal(0, 0.3, (w, 256, n_filters)).astype(np.float32) for w in WIDTHS}
+    weights = random.normal(0, 0.3, (n_filters * len(WIDTHS), len(languages))).astype(np.float32)
     network = ByteNetwork(languages, filters, weights, np.zeros(len(languages), np.float32))
     values = [*filters.values(), network.weights, network.bias]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
@@ -85,10 +87,10 @@ def fit_network(windows: np.ndarray, labels: np.ndarray, languages: list[str], s
             slopes = []
             for i, (width, table) in enumerate(filters.items()):
                 slope = np.zeros_like(table)
-                part = back[:, i * FILTERS : (i + 1) * FILTERS]
+                part = back[:, i * n_filters : (i + 1) * n_filters]
                 for j in range(width):  # only the bytes under a filter's peak moved it
                     seen = np.take_along_axis(windows[some], where[width] + j, axis=1)
-                    np.add.at(slope[j], (seen, np.arange(FILTERS)), part)
+                    np.add.at(slope[j], (seen, np.arange(n_filters)), part)
                 slopes.append(slope)
             slopes += [active.T @ error, error.sum(axis=0)]
             step += 1
@@ -121,22 +123,25 @@ def train_language_network(
 ) -> ByteNetwork | None:
     """Train on about ``per_language`` windows of each language, chosen by the hash of the id.
 
-    Each chosen text gives one window, from anywhere in it.  Rows without a text or language
-    are passed over.  Without any labelled text there is no network.
+    Every label is learnt.  With very many of them each has fewer windows, so that all together
+    are about ``MOST_WINDOWS``.  Each chosen text gives one window, from anywhere in it.  Rows
+    without a text or language are passed over.  Without any labelled text there is no network.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    counts = labelled.where(F.col(lang_col).isNotNull()).groupBy(lang_col).agg(F.count(F.lit(1)).alias("texts"))
-    share = {r[0]: min(1.0, 1.25 * per_language / r["texts"]) for r in counts.orderBy(F.desc("texts"), lang_col).limit(MOST_LANGUAGES).collect()}
-    if not share:
+    counts = saved_table(labelled.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("label")).agg(F.count(F.lit(1)).alias("texts")))
+    n_labels = counts.count()
+    if not n_labels:
         return None
+    wanted = max(1, min(per_language, MOST_WINDOWS // n_labels))
     dice = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
     begin = F.pmod(F.xxhash64(F.lit("place"), F.col(id_col)), F.greatest(F.length(text_col) - WINDOW, F.lit(0)) + 1) + 1
+    rows = known.select(lang_col, dice.alias("dice"), F.col(text_col).substr(begin.cast("int"), F.lit(WINDOW)).cast("binary").alias("text"), F.xxhash64(id_col).alias("order"))
     sample = (
-        known.where(dice < F.coalesce(shares[F.col(lang_col)], F.lit(0.0)))
-        .select(lang_col, F.col(text_col).substr(begin.cast("int"), F.lit(WINDOW)).cast("binary").alias("text"), F.xxhash64(id_col).alias("order"))
+        rows.join(counts, F.col(lang_col) == F.col("label"))
+        .where(F.col("dice") * F.col("texts") < 1.25 * wanted)
+        .select(lang_col, "text", "order")
         .orderBy("order", lang_col)
-        .limit(2 * per_language * len(share))
+        .limit(2 * wanted * n_labels)
         .toArrow()
     )
     windows, labels = [], []

@@ -64,6 +64,13 @@ def word_encoder(tokenizer_path: str) -> PieceTokens:
     return PieceTokens(encode)
 
 
+def highest_id(tokenizer_path: str) -> int:
+    """The largest id that the tokenizer gives."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_file(tokenizer_path).get_vocab(with_added_tokens=True).values())
+
+
 def word_parts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begins and ends of words, cut before punctuation, and the first part of each row."""
     begins, ends = word_spans(block)
@@ -164,8 +171,12 @@ def write_token_files(
 
     ``end_id`` closes each document.  A null text counts as empty, so only the end id is
     written.  Rows that repeat an id are written as often as they occur; rows without an id
-    come first.  ``id_bytes`` is 2 for vocabularies of up to 65,536 ids, else 4.
+    come first.  ``id_bytes`` is 2 for vocabularies of up to 65,536 ids, else 4; ids that don't
+    fit are refused.
     """
+    highest = max(end_id, highest_id(tokenizer_path))
+    if highest >= 1 << 8 * id_bytes:
+        raise ValueError(f"id {highest} does not fit in {id_bytes} bytes")
     trained = train_dictionary(docs, tokenizer_path, id_bytes, end_id, id_col, text_col)
     key = xxhash.xxh3_128_hexdigest(trained)
     spark = docs.sparkSession
@@ -173,7 +184,9 @@ def write_token_files(
         f"{path}/dictionary"
     )
 
-    ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange("id")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * texts.rdd.getNumPartitions())  # grow with the input
+    ordered = texts.repartitionByRange(parts, "id")
     ordered.sortWithinPartitions("id").mapInArrow(
         _shard_writer(tokenizer_path, end_id, id_bytes, trained, key), SHARD_SCHEMA
     ).write.option("compression", "none").parquet(f"{path}/shards")

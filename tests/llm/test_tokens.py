@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 
 from reelgraph.llm import byte_bpe, token_files
 
@@ -48,6 +49,14 @@ def test_token_files_hold_every_document_in_order(spark, docs, rows, tokenizers_
     assert token_files.read_tokens(spark, out, -5) == []
 
 
+def test_ids_that_do_not_fit_are_refused(docs, tokenizers_dir, tmp_path):
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    for settings in ({"end_id": 70_000}, {"id_bytes": 1}):
+        with pytest.raises(ValueError):
+            token_files.write_token_files(docs, str(tmp_path / "tokens"), path, **settings)
+    assert not (tmp_path / "tokens").exists()
+
+
 def test_no_documents_make_empty_token_files(spark, no_docs, tokenizers_dir, tmp_path):
     out = str(tmp_path / "tokens")
     token_files.write_token_files(no_docs, out, os.path.join(tokenizers_dir, "word_bpe_49k.json"))

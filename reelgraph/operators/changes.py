@@ -1,39 +1,47 @@
-"""What differs between two states of the graph."""
+"""What revised ratings change in the graph."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.operators.catalog import Graph
 
 
-def _records(graph: Graph, state: str) -> DataFrame:
-    """One row per stored record: its table, key, and the rating of a movie."""
-    no_position, no_rating = "CAST(NULL AS INT) AS ordering", "named_struct('r', CAST(NULL AS DOUBLE), 'v', CAST(NULL AS BIGINT)) AS rating"
-    movies = graph.movies.selectExpr(
-        "'movies' AS table_name", "tconst AS id", no_position, "named_struct('r', averageRating, 'v', numVotes) AS rating"
-    )
-    people = graph.people.selectExpr("'people' AS table_name", "nconst AS id", no_position, no_rating)
-    credits = graph.credits.selectExpr("'credits' AS table_name", "tconst AS id", "ordering", no_rating)
-    return movies.unionByName(people).unionByName(credits).withColumn("state", F.lit(state))
+def _listed(rows: DataFrame, table: str, key: str, change: str, ordering: str = "CAST(NULL AS INT)") -> DataFrame:
+    return rows.selectExpr(f"'{table}' AS table_name", f"{key} AS id", f"{ordering} AS ordering", f"'{change}' AS change").distinct()
 
 
-def graph_changes(before: Graph, after: Graph) -> DataFrame:
+def graph_changes(before: DataFrame, revised: DataFrame, after: Graph, credits_before: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Records that were added or removed, and movies whose rating or votes changed.
 
-    Both states meet in one grouping by record key, so nothing is joined; copies of a credit
-    row count as one record.
+    ``before`` holds the earlier movies among the ``revised`` titles; all others are as they were.
+    ``credits_before`` returns the earlier credits of given movies, and is asked only for
+    movies that left.  Copies of a credit row count as one record.
     """
-    in_before, in_after = F.col("state") == "before", F.col("state") == "after"
-    records = _records(before, "before").unionByName(_records(after, "after"))
-    compared = records.groupBy("table_name", "id", "ordering").agg(
-        F.bool_or(in_before).alias("was"),
-        F.bool_or(in_after).alias("is"),
-        F.max(F.when(in_before, F.col("rating"))).alias("old"),
-        F.max(F.when(in_after, F.col("rating"))).alias("new"),
-    )
-    change = (
-        F.when(~F.col("was"), "added").when(~F.col("is"), "removed").when(~F.col("old").eqNullSafe(F.col("new")), "changed")
-    )
-    return compared.select("table_name", "id", "ordering", change.alias("change")).where(F.col("change").isNotNull())
+    now = after.movies.join(revised, "tconst", "left_semi")
+    came, left = now.join(before, "tconst", "left_anti"), before.join(now, "tconst", "left_anti")
+    rating = F.struct("averageRating", "numVotes")
+    both = now.select("tconst", rating.alias("new")).join(before.select("tconst", rating.alias("old")), "tconst")
+    changed = both.where(~F.col("new").eqNullSafe(F.col("old")))
+
+    new_credits, old_credits = after.credits.join(came, "tconst", "left_semi"), credits_before(left)
+    new_people, old_people = new_credits.select("nconst").distinct(), old_credits.select("nconst").distinct()
+    # Someone also credited on a movie that is there before and after is neither added nor removed.
+    touched = new_people.union(old_people)
+    stayed = after.credits.join(came, "tconst", "left_anti").join(touched, "nconst", "left_semi").select("nconst").distinct()
+    changes = [
+        _listed(came, "movies", "tconst", "added"),
+        _listed(left, "movies", "tconst", "removed"),
+        _listed(changed, "movies", "tconst", "changed"),
+        _listed(new_credits, "credits", "tconst", "added", "ordering"),
+        _listed(old_credits, "credits", "tconst", "removed", "ordering"),
+        _listed(new_people.join(stayed.union(old_people), "nconst", "left_anti"), "people", "nconst", "added"),
+        _listed(old_people.join(stayed.union(new_people), "nconst", "left_anti"), "people", "nconst", "removed"),
+    ]
+    found = changes[0]
+    for more in changes[1:]:
+        found = found.unionByName(more)
+    return found

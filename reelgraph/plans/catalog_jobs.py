@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgraph.operators import catalog
 from reelgraph.session import warehouse_dir
-from reelgraph.sources.dumps import read_dump
-from reelgraph.sources.tables import commit, load_table, load_tables, save_table, write_version
+from reelgraph.sources.dumps import input_signature, read_dump
+from reelgraph.sources.tables import database, publish, published, save_bucketed
 
 DUMPS = ("title_basics", "title_ratings", "title_principals", "name_basics")
 GRAPH_TABLES = ("movies", "people", "credits")
@@ -46,9 +46,9 @@ def build_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quarantined(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """The rows as stored in the quarantine table ``name``, for whoever mends the dumps."""
-    root = f"{warehouse_dir(rows.sparkSession, data_dir)}/quarantine"
-    save_table(rows, root, name)
-    return load_table(rows.sparkSession, root, name)
+    path = f"{warehouse_dir(rows.sparkSession, data_dir)}/quarantine/{name}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def dangling_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,26 +65,26 @@ def invalid_title_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quarantined(found, data_dir, "invalid_title_numbers")
 
 
-def graph_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the stored movies, people and credits of this input."""
-    return f"{warehouse_dir(spark, data_dir)}/graph"
+def graph_database(spark: SparkSession, data_dir: str) -> str:
+    """The catalogue's database with the stored movies, people and credits of this input."""
+    return database(spark, f"{warehouse_dir(spark, data_dir)}/graph.db")
 
 
-def store_graph(spark: SparkSession, data_dir: str, movies: DataFrame, fmt: str = "parquet") -> dict[str, int]:
+def store_graph(spark: SparkSession, data_dir: str, movies: DataFrame, fmt: str = "parquet", revisions: str = "") -> dict[str, int]:
     """Stores ``movies`` with their credits and people, all three at once, and returns their row counts.
 
     Readers see either the former three tables or the new ones, and so does a rerun after a
     stop.  Credits are picked by the stored movies and people by the stored credits, so no
-    dump is cleaned twice.
+    dump is cleaned twice.  ``revisions`` notes which rating revisions the movies include.
     """
-    root = graph_root(spark, data_dir)
+    db, source = graph_database(spark, data_dir), input_signature(spark, data_dir, DUMPS, fmt)
     names = read_dump(spark, data_dir, "name_basics", fmt)
-    entries = [write_version(movies, root, "movies")]
-    kept = catalog.kept_credits(read_dump(spark, data_dir, "title_principals", fmt), spark.read.parquet(entries[0][2]))
-    entries.append(write_version(catalog.build_credits(kept, names), root, "credits"))
-    entries.append(write_version(catalog.build_people(names, spark.read.parquet(entries[1][2])), root, "people"))
-    commit(spark, root, entries)
-    return {name: rows for name, _, _, rows in entries}
+    stored = {"movies": save_bucketed(movies, db, "movies", "tconst")}
+    kept = catalog.kept_credits(read_dump(spark, data_dir, "title_principals", fmt), spark.table(stored["movies"]))
+    stored["credits"] = save_bucketed(catalog.build_credits(kept, names), db, "credits", "tconst")
+    stored["people"] = save_bucketed(catalog.build_people(names, spark.table(stored["credits"])), db, "people", "nconst")
+    publish(spark, db, stored | {"source": source, "revisions": revisions})
+    return {name: spark.table(table).count() for name, table in stored.items()}
 
 
 def ingest_graph(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -95,10 +95,13 @@ def ingest_graph(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Da
 
 
 def stored_graph(spark: SparkSession, data_dir: str) -> catalog.Graph:
-    """The graph as last committed for this input.
+    """The graph as last stored for this input.
 
-    Queries run on it skip the cleaning cascade and read narrow Parquet tables.  All three
-    tables come from one look at the store; a table never committed raises
-    ``FileNotFoundError``.
+    Queries run on it skip the cleaning cascade, and joins of credits with movies need no
+    shuffle.  All three tables come from one look at the catalogue; a graph never stored
+    raises ``FileNotFoundError``.
     """
-    return catalog.Graph(*load_tables(spark, graph_root(spark, data_dir), GRAPH_TABLES))
+    current = published(spark, graph_database(spark, data_dir))
+    if current is None:
+        raise FileNotFoundError(f"no graph was stored for {data_dir}")
+    return catalog.Graph(*[spark.table(current[name]) for name in GRAPH_TABLES])

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelgraph.operators import classifier
 from reelgraph.plans.catalog_jobs import load_graph
 from reelgraph.session import warehouse_dir
-from reelgraph.sources.dumps import read_dump
-from reelgraph.sources.tables import load_table, save_table, table_exists
+from reelgraph.sources.dumps import input_signature
+from reelgraph.sources.tables import read_if_present
 
-MODEL_INPUT = "rating_band_input"
 
-
-def model_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{warehouse_dir(spark, data_dir)}/models/rating_band"
+def model_dir(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> str:
+    """Folder of the model that belongs to the dumps as they are now."""
+    source = input_signature(spark, data_dir, ("title_basics", "title_ratings"), fmt)
+    return f"{warehouse_dir(spark, data_dir)}/models/rating_band/{source}"
 
 
 def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,33 +27,24 @@ def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.rating_features(load_graph(spark, data_dir).movies)
 
 
-def input_signature(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> str:
-    """A hash of the names, sizes and dates of the files that the model is trained on."""
-    files = [read_dump(spark, data_dir, name, fmt).select("_metadata.*") for name in ("title_basics", "title_ratings")]
-    marks = files[0].unionByName(files[1]).select(F.xxhash64("file_path", "file_size", "file_modification_time").alias("mark"))
-    return marks.distinct().agg(F.md5(F.array_join(F.array_sort(F.collect_list("mark")), ",").cast("binary"))).first()[0]
-
-
 def train_and_store(spark: SparkSession, data_dir: str, movies: DataFrame | None = None, fmt: str = "parquet"):
-    """Train on the whole input, store the model, and note which input it belongs to.
+    """Train on the whole input and store the model; a note beside it says that it is complete.
 
     ``movies`` are those of the input where they are stored already.
     """
-    signature = spark.createDataFrame([(input_signature(spark, data_dir, fmt),)], "signature string")
     model = classifier.train_rating_model(load_graph(spark, data_dir, fmt).movies if movies is None else movies)
-    path = model_path(spark, data_dir)
-    classifier.save_model(model, path)
-    save_table(signature, warehouse_dir(spark, data_dir), MODEL_INPUT)
-    return classifier.load_model(path)
+    path = model_dir(spark, data_dir, fmt)
+    classifier.save_model(model, f"{path}/model")
+    spark.createDataFrame([(True,)], "complete BOOLEAN").coalesce(1).write.mode("overwrite").parquet(f"{path}/complete")
+    return classifier.load_model(f"{path}/model")
 
 
-def stored_model(spark: SparkSession, data_dir: str):
+def stored_model(spark: SparkSession, data_dir: str, fmt: str = "parquet"):
     """The stored model of this input, trained first if there is none or the input has changed."""
-    root = warehouse_dir(spark, data_dir)
-    if table_exists(spark, root, MODEL_INPUT):
-        if load_table(spark, root, MODEL_INPUT).first()["signature"] == input_signature(spark, data_dir):
-            return classifier.load_model(model_path(spark, data_dir))
-    return train_and_store(spark, data_dir)
+    path = model_dir(spark, data_dir, fmt)
+    if read_if_present(spark, f"{path}/complete") is None:
+        return train_and_store(spark, data_dir, fmt=fmt)
+    return classifier.load_model(f"{path}/model")
 
 
 def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ that must not open a quoted field.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelgraph.schemas import DUMP_COLUMNS
@@ -31,12 +32,24 @@ def select_declared(df: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:
 def read_dump(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One raw dump (``title_basics``, ``title_ratings``, ``title_principals`` or
     ``name_basics``) with its declared columns, ``\\N`` still as text."""
-    columns = DUMP_COLUMNS[name]
-    if fmt == "parquet":
-        return select_declared(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), columns)
-    if fmt == "tsv":
-        return scan_tsv(spark, f"{data_dir.rstrip('/')}/{name}.tsv", columns)
-    raise ValueError(f"unknown dump format {fmt!r}")
+    columns, path = DUMP_COLUMNS[name], dump_path(data_dir, name, fmt)
+    return select_declared(spark.read.parquet(path), columns) if fmt == "parquet" else scan_tsv(spark, path, columns)
+
+
+def dump_path(data_dir: str, name: str, fmt: str) -> str:
+    if fmt not in ("parquet", "tsv"):
+        raise ValueError(f"unknown dump format {fmt!r}")
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def input_signature(spark: SparkSession, data_dir: str, names: tuple[str, ...], fmt: str = "parquet") -> str:
+    """Changes whenever a file of the named dumps does: by name, size or date.
+
+    Files are only listed; their content isn't read.
+    """
+    files = spark.read.format("binaryFile").load([dump_path(data_dir, name, fmt) for name in names])
+    marks = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return str(files.agg(marks).first()[0])
 
 
 def scan_tsv(spark: SparkSession, path: str | list[str], columns: dict[str, T.DataType] | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The feed is read with Spark's file stream source, so progress (which files were
 read) and aggregation state live in the query's checkpoint folder and a
-restarted query neither loses nor repeats messages.
+restarted query neither loses nor repeats messages.  Files that were read must not be
+changed or replaced; new revisions come in new files.
 
 * ``latest_revisions`` keeps, per title, the valid revision with the greatest
   ``updated_at`` (ties to the greatest ``update_id``) as streaming state.  The
@@ -11,11 +12,11 @@ restarted query neither loses nor repeats messages.
   revision applies however late it arrives.
 * ``run_latest_revisions`` upserts each batch's changed titles into a stored
   table, and can refresh the genre and decade report after each batch.
-* ``run_revision_log`` appends each revision id once to a log partitioned by
-  event day, from which daily counts are computed.
+* ``run_revision_log`` appends each revision id once to a log, from which daily
+  counts are computed.
 
-Sinks are ``foreachBatch`` functions that are idempotent per batch id: a batch
-replayed after a failure rewrites exactly what it wrote the first time.
+A batch writes its own rows to its own part of the stored table, so its work doesn't grow with
+what is stored, and a batch replayed after a failure replaces what it wrote the first time.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.schemas import RATING_UPDATES_DDL
-from reelgraph.sources.tables import load_table, read_if_present, save_table, table_exists
+from reelgraph.sources.tables import read_if_present
 
-LATEST_TABLE = "latest_revisions"
+LATEST_DDL = "tconst STRING, averageRating DOUBLE, numVotes BIGINT, updated_at TIMESTAMP, update_id BIGINT"
 LATE_AFTER = "1 hour"
 ANY_AGE = "36500d"
 
@@ -62,40 +63,39 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(current: DataFrame | None, changed: DataFrame) -> DataFrame:
-    """The stored latest-revision table with ``changed`` titles replaced.
+def stored_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest revision per title in the stored table; no rows where none was stored yet.
 
-    ``changed`` rows come from the streaming state, which already holds the
-    latest revision over the whole feed, so they replace stored rows outright.
-    Re-applying the same rows changes nothing.
+    A title that several batches changed has a row of each, of which the latest counts.
     """
-    if current is None:
-        return changed
-    return current.join(changed.select("tconst"), "tconst", "left_anti").unionByName(changed)
+    rows = read_if_present(spark, table_dir, LATEST_DDL)
+    return spark.createDataFrame([], LATEST_DDL) if rows is None else latest_revisions(rows)
+
+
+def _write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
 
 def run_latest_revisions(
     spark: SparkSession,
     source_dir: str,
-    root: str,
+    table_dir: str,
     checkpoint: str,
     after_batch: Callable[[DataFrame], None] | None = None,
     file_glob: str = "rating_updates*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Processes every available revision file and upserts the latest revisions
-    into the stored table ``latest_revisions`` under ``root``.
+    """Processes every available revision file and upserts the latest revision of each title
+    into the table stored under ``table_dir``.
 
-    ``after_batch`` receives the merged table after each batch (used to keep a
+    ``after_batch`` receives the whole table after each batch (used to keep a
     report current).  Returns when the available input is processed.
     """
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        current = load_table(spark, root, LATEST_TABLE) if table_exists(spark, root, LATEST_TABLE) else None
-        merged = merge_latest(current, changed)
-        save_table(merged, root, LATEST_TABLE)
+        _write_batch(changed, table_dir, batch_id)
         if after_batch is not None:
-            after_batch(load_table(spark, root, LATEST_TABLE))
+            after_batch(stored_revisions(spark, table_dir))
 
     stream = latest_revisions(revision_stream(spark, source_dir, file_glob, max_files_per_trigger))
     query = (
@@ -121,10 +121,10 @@ def utc_day(ts: str, session_time_zone: str) -> F.Column:
 
 
 def revision_log_rows(revisions: DataFrame) -> DataFrame:
-    """Log columns of a batch: one row per update id, with its event day and lateness."""
+    """Log columns of each revision, with its event day and lateness."""
     tz = revisions.sparkSession.conf.get("spark.sql.session.timeZone")
     late = F.col("ingested_at") > F.col("updated_at") + F.expr(f"INTERVAL {LATE_AFTER}")
-    return revisions.dropDuplicates(["update_id"]).select(
+    return revisions.select(
         "update_id",
         "tconst",
         utc_day("updated_at", tz).alias("day"),
@@ -140,31 +140,14 @@ def run_revision_log(
     file_glob: str = "rating_updates*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Appends every new update id of the feed once to a log partitioned by
-    ``batch_id`` and ``day``.
+    """Appends every new update id of the feed once to a log.
 
-    A batch drops ids already logged by earlier batches (an anti-join that only
-    touches the log partitions of the batch's days) and overwrites just its own
-    ``batch_id`` partitions, so a replayed batch writes the same rows again.
+    The ids seen so far are streaming state, so a batch doesn't look at the log.
     """
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = revision_log_rows(batch)
-        logged = read_if_present(spark, log_dir)
-        if logged is not None:  # the first batch finds no log yet
-            logged = logged.where(F.col("batch_id") != F.lit(batch_id))
-            rows = rows.join(logged.select("day", "update_id"), ["day", "update_id"], "left_anti")
-        (
-            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "day")
-            .parquet(log_dir)
-        )
-
+    fresh = revision_stream(spark, source_dir, file_glob, max_files_per_trigger).dropDuplicates(["update_id"])
     query = (
-        revision_stream(spark, source_dir, file_glob, max_files_per_trigger)
-        .writeStream.foreachBatch(append)
+        revision_log_rows(fresh)
+        .writeStream.foreachBatch(lambda batch, batch_id: _write_batch(batch, log_dir, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

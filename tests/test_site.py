@@ -30,7 +30,7 @@ def test_text_dumps_give_the_same_site(spark, data_dir, tmp_path):
         assert sum(r["report"] == name for r in rows) == job(spark, source).count() > 0
     best = [(r["subject"], r["genre"], r["rating"]) for r in rows if r["report"] == "best_genre_per_person"]
     assert_same(best, [tuple(r) for r in graph_jobs.best_genre_per_person(spark, source).collect()])
-    assert ml_jobs.classifier.load_model(ml_jobs.model_path(spark, folder)).stages
+    assert ml_jobs.stored_model(spark, folder, "tsv").stages
 
 
 def test_stored_graph_answers_like_the_dumps(spark, data_dir):

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from compare import assert_same, duckdb_rows
 from reelgraph.plans.sql import reference_sql
 from reelgraph.sources.csv_files import write_csv
-from reelgraph.sources.tables import load_table
 from reelgraph.streaming import credit_files, revisions
 
 
@@ -29,9 +28,7 @@ def _split_feed(spark, source, folder, parts):
 
 def _latest(spark, feed_dir, work, max_files):
     revisions.run_latest_revisions(spark, feed_dir, f"{work}/tables", f"{work}/cp", max_files_per_trigger=max_files)
-    return load_table(spark, f"{work}/tables", revisions.LATEST_TABLE).select(
-        "tconst", "averageRating", "numVotes", "updated_at", "update_id"
-    )
+    return revisions.stored_revisions(spark, f"{work}/tables")
 
 
 def test_latest_revisions_survive_batches_and_restarts(spark, data_dir):

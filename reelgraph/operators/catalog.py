@@ -75,9 +75,13 @@ class Graph:
         return self._credits()
 
 
-def filter_titles(title_basics: DataFrame, title_type: str = MOVIE_TITLE_TYPE) -> DataFrame:
-    """Titles of one exact type (case matters); adult titles are not filtered."""
-    return title_basics.where(f"titleType = {sql_string(title_type)}")
+def filter_titles(title_basics: DataFrame, title_type: str = MOVIE_TITLE_TYPE, min_year: int | None = None) -> DataFrame:
+    """Titles of one exact type (case matters); adult titles are not filtered.
+
+    With ``min_year``, titles of earlier years go; those without a year stay.
+    """
+    titles = title_basics.where(f"titleType = {sql_string(title_type)}")
+    return titles if min_year is None else titles.where(f"coalesce({parse_int_text_sql('startYear')} >= {int(min_year)}, true)")
 
 
 def filter_min_votes(ratings: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
@@ -106,13 +110,14 @@ def build_movies(
     title_ratings: DataFrame,
     min_votes: int = MIN_VOTES,
     title_type: str = MOVIE_TITLE_TYPE,
+    min_year: int | None = None,
 ) -> DataFrame:
     """Movie vertices: titles of type ``movie`` whose ratings row has enough votes.
 
     Titles without a ratings row drop out and ratings without a title are
     ignored, so the join is inner.
     """
-    titles = type_titles(filter_titles(title_basics, title_type))
+    titles = type_titles(filter_titles(title_basics, title_type, min_year))
     ratings = filter_min_votes(title_ratings, min_votes).select("tconst", "averageRating", "numVotes")
     return titles.join(ratings, "tconst", "inner").select(
         "tconst", "primaryTitle", "startYear", "runtimeMinutes", "genres", "averageRating", "numVotes"
@@ -207,6 +212,7 @@ def build_graph(
     name_basics: Part,
     min_votes: int = MIN_VOTES,
     roles: tuple[str, ...] = EDGE_ROLES,
+    min_year: int | None = None,
 ) -> Graph:
     """The whole cleaning cascade as one lazy plan.
 
@@ -214,7 +220,7 @@ def build_graph(
     and a table planned, only when a query uses it.
     """
     basics, ratings, principals, names = map(_deferred, (title_basics, title_ratings, title_principals, name_basics))
-    movies = _deferred(lambda: build_movies(basics(), ratings(), min_votes))
+    movies = _deferred(lambda: build_movies(basics(), ratings(), min_votes, min_year=min_year))
     kept = _deferred(lambda: kept_credits(principals(), movies(), roles))
     return Graph(
         movies=movies,

@@ -23,10 +23,11 @@ def read_dumps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_dump(spark, data_dir, name) for name in DUMPS}
 
 
-def load_graph(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> catalog.Graph:
+def load_graph(spark: SparkSession, data_dir: str, fmt: str = "parquet", min_year: int | None = None) -> catalog.Graph:
     """The cleaned graph as one lazy plan over the raw dumps (``parquet`` or ``tsv``); each
-    dump is read only if a query uses a table built from it."""
-    return catalog.build_graph(*[(lambda name=name: read_dump(spark, data_dir, name, fmt)) for name in DUMPS])
+    dump is read only if a query uses a table built from it.  With ``min_year``, movies of
+    earlier years are left out."""
+    return catalog.build_graph(*[(lambda name=name: read_dump(spark, data_dir, name, fmt)) for name in DUMPS], min_year=min_year)
 
 
 def build_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,17 @@ def scan_tsv(spark: SparkSession, path: str | list[str], columns: dict[str, T.Da
         .csv(path)
     )
     return (select_declared(df, columns) if columns else df).na.fill("")
+
+
+def dump_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """Column names of a tab-separated dump, and its lines as ``line`` and ``fields``.
+
+    Every line counts, blank ones and those with too few or too many fields included.  Each
+    file of the dump begins with the header, so a line equal to it is taken for one.
+    """
+    lines = spark.read.text(path)
+    first = lines.first()
+    if first is None:
+        raise ValueError(f"the dump {path} has no header")
+    rows = lines.where(F.col("value") != F.lit(first["value"]))
+    return first["value"].split("\t"), rows.select(F.col("value").alias("line"), F.split("value", "\t", -1).alias("fields"))

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from reelgraph.plans.catalog_jobs import DUMPS, load_graph
+from reelgraph.plans.file_jobs import convert_text_dumps, graph_import_files
 from reelgraph.sources.csv_files import scan_csv, write_csv
 from reelgraph.sources.exports import export_dump_csv, split_parts
 
@@ -55,3 +57,26 @@ def test_parts_with_one_movie_holding_most_rows(spark):
     ordered, size = sorted(rows), len(rows) // 10
     want = Counter((t, o, min(i // size, 9) + 1) for i, (t, o) in enumerate(ordered))
     assert got == want
+
+
+# Made-up lines of a dump: right ones, too short, too long, blank, and with characters that CSV quotes.
+DUMP_LINES = ["t1\ta \"b\", c\t ", "t2\tonly", "t3\tx\ty\tz", "", "\t\t", 't4\t"open\t\\N', "t1\ta \"b\", c\t "]
+
+
+def test_no_line_of_a_text_dump_is_lost(spark, tmp_path):
+    for name in DUMPS:
+        (tmp_path / f"{name}.tsv").mkdir()
+        for part in "ab":  # each file has the header
+            (tmp_path / f"{name}.tsv" / part).write_text("\n".join(["id\tone\ttwo", *DUMP_LINES]) + "\n")
+    got = convert_text_dumps(spark, str(tmp_path)).collect()
+    want = Counter((name, "written" if line.count("\t") == 2 else "quarantined", tuple(line.split("\t"))) for name in DUMPS for line in 2 * DUMP_LINES)
+    assert Counter((r.dump, r.status, tuple(r.fields)) for r in got) == want
+
+
+def test_all_years_are_imported_on_request(spark, data_dir):
+    folder = str(data_dir / "odd")
+    files = Counter(r.file for r in graph_import_files(spark, folder, min_year=None).collect())
+    graph = load_graph(spark, folder)
+    assert len(files) == 12
+    assert (files["title.basics_cleaned.csv"], files["name.basics_cleaned.csv"]) == (graph.movies.count(), graph.people.count())
+    assert sum(n for file, n in files.items() if "principals" in file) == graph.credits.count()

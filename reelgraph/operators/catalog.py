@@ -57,10 +57,11 @@ class Graph:
     kept, and a query touching only movies never plans people or credits.
     """
 
-    def __init__(self, movies: Part, people: Part, credits: Part):
+    def __init__(self, movies: Part, people: Part, credits: Part, names: Part | None = None):
         self._movies = _deferred(movies)
         self._people = _deferred(people)
         self._credits = _deferred(credits)
+        self._names = self._people if names is None else _deferred(names)
 
     @property
     def movies(self) -> DataFrame:
@@ -74,6 +75,15 @@ class Graph:
     def credits(self) -> DataFrame:
         return self._credits()
 
+    @property
+    def names(self) -> DataFrame:
+        """``nconst`` and ``primaryName`` of everyone in ``people``, and maybe of people without a credit.
+
+        Queries that join names to credits need no check that the people are credited, and
+        finding out who is takes a pass over all credits.
+        """
+        return self._names().select("nconst", "primaryName")
+
 
 def filter_titles(title_basics: DataFrame, title_type: str = MOVIE_TITLE_TYPE, min_year: int | None = None) -> DataFrame:
     """Titles of one exact type (case matters); adult titles are not filtered.
@@ -226,4 +236,5 @@ def build_graph(
         movies=movies,
         people=lambda: build_people(names(), kept()),
         credits=lambda: build_credits(kept(), names()),
+        names=lambda: names().selectExpr("nconst", f"{null_marker_to_null_sql('primaryName')} AS primaryName"),
     )

@@ -14,14 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.operators.catalog import Graph
+from reelgraph.session import shared_dir
 
 EDGE_TYPE = "WORKED_ON"
 DEFAULT_PATH_LIMIT = 50
 
 
-def name_of(people: DataFrame, nconst: str) -> Column:
-    """Scalar subquery: the primaryName of one person id."""
-    return people.where(F.col("nconst") == F.lit(nconst)).select("primaryName").scalar()
+def name_of(graph: Graph, nconst: str) -> Column:
+    """Scalar subquery: the primaryName of one person id, null if the person has no credit."""
+    credited = graph.credits.where(F.col("nconst") == F.lit(nconst)).select("nconst")
+    named = graph.names.where(F.col("nconst") == F.lit(nconst))
+    return named.join(credited, "nconst", "left_semi").select("primaryName").scalar()
 
 
 def most_common_title(movies: DataFrame) -> Column:
@@ -64,7 +67,7 @@ def filmography(graph: Graph) -> DataFrame:
     of all credits); adaptive execution splits such a partition, or turns the
     join into a broadcast when the people table measures small at run time.
     """
-    people = graph.people.select("nconst", "primaryName")
+    people = graph.names
     movies = graph.movies.select("tconst", "primaryTitle", "startYear", "averageRating")
     return (
         graph.credits.select("tconst", "ordering", "nconst", "category")
@@ -136,7 +139,7 @@ def co_credits(credits: DataFrame, left_roles: list[str] | None = None, right_ro
 PATH_ORDER = ["tconst", "seed_ordering", "other_ordering"]
 
 
-def neighborhood_paths(graph: Graph, seeds: DataFrame) -> DataFrame:
+def neighborhood_paths(credits: DataFrame, seeds: DataFrame) -> DataFrame:
     """Paths seed person -> movie <- co-worker for seed people.
 
     ``seeds`` has columns ``seed`` (the name searched for) and ``nconst``.  One
@@ -144,7 +147,7 @@ def neighborhood_paths(graph: Graph, seeds: DataFrame) -> DataFrame:
     seed_ordering, other_nconst, other_ordering.  Only movies of seed people
     enter the pair join.
     """
-    rows = credit_rows(graph.credits)
+    rows = credit_rows(credits)
     seed_rows = rows.join(seeds.select("nconst", "seed"), "nconst")
     seed_movies = seed_rows.select("tconst").distinct()
     others = rows.join(seed_movies, "tconst", "left_semi")
@@ -170,15 +173,21 @@ def neighborhood_paths(graph: Graph, seeds: DataFrame) -> DataFrame:
 def person_neighborhood(graph: Graph, name: str | Column, limit: int = DEFAULT_PATH_LIMIT) -> DataFrame:
     """The first ``limit`` paths from everyone named ``name`` to co-workers.
 
-    Paths are ordered by movie, then the two credit positions; sort and limit
-    stay adjacent so Spark keeps only ``limit`` rows per task (top-k).
+    Paths are ordered by movie, then the two credit positions.  A movie with two credit rows or
+    more gives at least one path, so the first ``limit`` such movies hold all that is asked
+    for.  Only their credits are paired, however many movies the people have; these few
+    rows are saved, so the dumps are read once to find the movies and once to get the rows.
     """
     if limit < 1:
         raise ValueError("limit must be a positive integer")
-    seeds = graph.people.where(F.col("primaryName") == _value(name)).select(
-        "nconst", F.col("primaryName").alias("seed")
-    )
-    return neighborhood_paths(graph, seeds).orderBy(*PATH_ORDER).limit(limit)
+    shared_dir(graph.credits.sparkSession)
+    seeds = graph.names.where(F.col("primaryName") == _value(name)).select("nconst", F.col("primaryName").alias("seed")).checkpoint()
+    credits = graph.credits.select("tconst", "ordering", "nconst", "category")
+    own = credits.join(seeds, "nconst", "left_semi").select("tconst").distinct()
+    linking = credits.join(own, "tconst", "left_semi").groupBy("tconst").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    first = linking.select("tconst").orderBy("tconst").limit(limit)
+    near = credits.join(first, "tconst", "left_semi").checkpoint()
+    return neighborhood_paths(near, seeds).orderBy(*PATH_ORDER).limit(limit)
 
 
 def person_neighborhood_all(graph: Graph, limit: int = DEFAULT_PATH_LIMIT) -> DataFrame:
@@ -190,12 +199,10 @@ def person_neighborhood_all(graph: Graph, limit: int = DEFAULT_PATH_LIMIT) -> Da
     """
     if limit < 1:
         raise ValueError("limit must be a positive integer")
-    seeds = graph.people.where(F.col("primaryName").isNotNull()).select(
-        "nconst", F.col("primaryName").alias("seed")
-    )
+    seeds = graph.names.where(F.col("primaryName").isNotNull()).select("nconst", F.col("primaryName").alias("seed"))
     w = Window.partitionBy("seed").orderBy(*PATH_ORDER)
     return (
-        neighborhood_paths(graph, seeds)
+        neighborhood_paths(graph.credits, seeds)
         .withColumn("rn", F.row_number().over(w))
         .where(F.col("rn") <= limit)
         .drop("rn")
@@ -231,7 +238,7 @@ def subgraph_nodes(paths: DataFrame, graph: Graph) -> DataFrame:
         "named_struct('id', other_nconst, 'label', 'Person'), "
         "named_struct('id', tconst, 'label', 'Movie')))",
     ).distinct()
-    vertices = graph.people.selectExpr("nconst AS id", "'Person' AS label", "primaryName AS name").unionByName(
+    vertices = graph.names.selectExpr("nconst AS id", "'Person' AS label", "primaryName AS name").unionByName(
         graph.movies.selectExpr("tconst AS id", "'Movie' AS label", "primaryTitle AS name")
     )
     captions = vertices.join(ids.select("id", "label").distinct(), ["id", "label"], "left_semi")
@@ -274,7 +281,7 @@ def title_subgraph(graph: Graph, title: str | Column | None = None, limit: int =
         .withColumn("place", F.row_number().over(first))
         .where(F.col("place") <= limit)
     )
-    elements = paths.join(graph.people.select("nconst", "primaryName"), "nconst", "left").selectExpr(
+    elements = paths.join(graph.names, "nconst", "left").selectExpr(
         "seed",
         "inline(array("
         "named_struct('element', 'node', 'id', tconst, 'end_node', CAST(NULL AS STRING), 'ordering', CAST(NULL AS INT), "

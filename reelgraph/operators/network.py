@@ -34,18 +34,13 @@ def shared_movies_edges(graph: Graph) -> DataFrame:
     return edges.join(linking.select("tconst"), "tconst", "left_semi")
 
 
-def separation_degrees(graph: Graph, seed: str) -> DataFrame:
-    """Fewest shared-movie links from ``seed`` to every reachable person.
+def distances_from(edges: DataFrame, seed: DataFrame) -> DataFrame:
+    """``nconst`` and ``distance`` of everyone whom links reach from ``seed``, a table of one nconst.
 
     Breadth-first search in rounds: the people on the movies of the newest
-    frontier who were not reached before get distance + 1.
-    The seed itself has distance 0; a seed that is not a person gives no rows.
+    frontier who were not reached before get distance + 1.  ``edges`` are saved already.
     """
-    spark = graph.people.sparkSession
-    shared_dir(spark)
-    edges = shared_movies_edges(graph).checkpoint(eager=True)
-    reached = graph.people.where(F.col("nconst") == F.lit(seed)).select("nconst", F.lit(0).alias("distance"))
-    reached = reached.checkpoint(eager=True)
+    reached = seed.select("nconst", F.lit(0).alias("distance")).checkpoint(eager=True)
     frontier = reached
     distance = 0
     while frontier.limit(1).count() > 0:
@@ -62,6 +57,53 @@ def separation_degrees(graph: Graph, seed: str) -> DataFrame:
     return reached
 
 
+def separation_degrees(graph: Graph, seed: str) -> DataFrame:
+    """Fewest shared-movie links from ``seed`` to every reachable person.
+
+    The seed itself has distance 0; a seed that is not a person gives no rows.
+    """
+    shared_dir(graph.people.sparkSession)
+    edges = shared_movies_edges(graph).checkpoint(eager=True)
+    return distances_from(edges, graph.people.where(F.col("nconst") == F.lit(seed)))
+
+
+CHAIN_DDL = "step INT, nconst STRING, tconst STRING"
+
+
+def connection_chain(graph: Graph, from_person: str, to_person: str | None = None) -> DataFrame:
+    """The shortest chain of shared movies between two people, one row per person on it.
+
+    Of several shortest chains it is the one with the smallest id at the first step where they
+    differ, and each step names the smallest movie shared with the person before.  Without
+    ``to_person`` the chain leads to the farthest person reachable, ties to the smallest id.
+    People who aren't connected, or not in the graph, give no rows.
+
+    Distances are taken from the chain's end.  Each step then looks only at the movies of one
+    person, for whoever is one link nearer to the end.
+    """
+    spark = graph.people.sparkSession
+    shared_dir(spark)
+    edges = shared_movies_edges(graph).checkpoint(eager=True)
+
+    def distances(person: str) -> DataFrame:
+        return distances_from(edges, graph.people.where(F.col("nconst") == F.lit(person)))
+
+    if to_person is None:
+        farthest = distances(from_person).orderBy(F.desc("distance"), "nconst").first()
+        to_person = farthest["nconst"] if farthest else from_person
+    to_end = distances(to_person)
+    start = to_end.where(F.col("nconst") == F.lit(from_person)).first()
+    chain = [(0, from_person, None)] if start else []
+    for left in range(start["distance"] - 1 if start else -1, -1, -1):
+        movies = edges.where(F.col("nconst") == F.lit(chain[-1][1])).select("tconst")
+        nearer = to_end.where(F.col("distance") == left).select("nconst")
+        best = edges.join(movies, "tconst", "left_semi").join(nearer, "nconst").orderBy("nconst", "tconst").first()
+        chain.append((len(chain), best["nconst"], best["tconst"]))
+    steps = spark.createDataFrame(chain, CHAIN_DDL)
+    titled = steps.join(graph.names, "nconst").join(graph.movies.select("tconst", "primaryTitle"), "tconst", "left")
+    return titled.select("step", "nconst", "primaryName", "tconst", "primaryTitle").orderBy("step")
+
+
 def collaboration_components(graph: Graph) -> DataFrame:
     """Connected groups of people, each named by its smallest nconst.
 

@@ -54,7 +54,7 @@ def pair_ratings_by_name(graph: Graph) -> DataFrame:
     Pairs on unrated movies and pairs with a nameless person are dropped.
     """
     sums = pair_sums_by_id(graph).where(F.col("n") > 0)
-    names = graph.people.where(F.col("primaryName").isNotNull()).select("nconst", "primaryName")
+    names = graph.names.where(F.col("primaryName").isNotNull())
     named = sums.join(
         names.select(F.col("nconst").alias("nconst_a"), F.col("primaryName").alias("name_a")), "nconst_a"
     ).join(names.select(F.col("nconst").alias("nconst_b"), F.col("primaryName").alias("name_b")), "nconst_b")
@@ -71,10 +71,13 @@ def pair_average_rating(graph: Graph, name_a: str | Column, name_b: str | Column
     Both sides are narrowed to the named people before the pair join, so only
     their shared movies are paired.  No shared movie gives a null.
     """
-    rows = credit_rows(graph.credits)
-    people = graph.people.select("nconst", "primaryName")
-    side_a = rows.join(people.where(F.col("primaryName") == _value(name_a)).select("nconst"), "nconst", "left_semi")
-    side_b = rows.join(people.where(F.col("primaryName") == _value(name_b)).select("nconst"), "nconst", "left_semi")
+    people = graph.names
+
+    def side(name: str | Column) -> DataFrame:
+        named = people.where(F.col("primaryName") == _value(name))
+        return credit_rows(graph.credits.join(named, "nconst", "left_semi"))
+
+    side_a, side_b = side(name_a), side(name_b)
     pairs = _rated_pairs(weighted_pairs(side_a, side_b), graph.movies)
     sums = pairs.agg(
         F.sum(F.col("units") * F.col("w")).alias("units"),
@@ -91,7 +94,7 @@ def top_pair_by_id(graph: Graph, k: int = 1) -> DataFrame:
         .orderBy(F.desc("avg_rating"), "nconst_a", "nconst_b")
         .limit(k)
     )
-    names = graph.people.select("nconst", "primaryName")
+    names = graph.names
     return (
         best.join(names.select(F.col("nconst").alias("nconst_a"), F.col("primaryName").alias("actor_name")), "nconst_a", "left")
         .join(names.select(F.col("nconst").alias("nconst_b"), F.col("primaryName").alias("director_name")), "nconst_b", "left")
@@ -131,7 +134,7 @@ def actor_director_ratings(graph: Graph, left_roles=ACTING_ROLES, right_roles=DI
         F.sum(F.col("units") * F.col("w")).alias("units"),
         F.sum(F.when(F.col("units").isNotNull(), F.col("w")).otherwise(F.lit(0))).alias("n"),
     )
-    names = graph.people.select("nconst", "primaryName")
+    names = graph.names
     return (
         sums.join(names.toDF("nconst_a", "actor_name"), "nconst_a", "left")
         .join(names.toDF("nconst_b", "director_name"), "nconst_b", "left")

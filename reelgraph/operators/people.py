@@ -35,7 +35,7 @@ def _credit_ratings(graph: Graph, movie_cols: list[str], name: str | Column | No
 
 
 def _names(graph: Graph, name: str | Column | None) -> DataFrame:
-    people = graph.people.where(F.col("primaryName").isNotNull())
+    people = graph.names.where(F.col("primaryName").isNotNull())
     if name is not None:
         people = people.where(F.col("primaryName") == _value(name))
     return people.select("nconst", F.col("primaryName").alias("person"))
@@ -187,7 +187,7 @@ def person_career_summary(graph: Graph) -> DataFrame:
         F.max("startYear").alias("last_year"),
         *_sums(),
     )
-    return per_id.join(graph.people.select("nconst", "primaryName"), "nconst").select(
+    return per_id.join(graph.names, "nconst").select(
         "nconst",
         "primaryName",
         "credits",

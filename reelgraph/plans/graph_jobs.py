@@ -33,7 +33,7 @@ def filmography(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_people_by_name(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Person vertices with an exact name (default: the name of nm0000002)."""
     g = load_graph(spark, data_dir)
-    return gs.lookup_vertices(g.people, "primaryName", name if name is not None else gs.name_of(g.people, DEFAULT_PERSON))
+    return gs.lookup_vertices(g.people, "primaryName", name if name is not None else gs.name_of(g, DEFAULT_PERSON))
 
 
 def lookup_movies_by_title(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def title_search(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_TITL
 def person_neighborhood(spark: SparkSession, data_dir: str, name: str | None = None, limit: int = gs.DEFAULT_PATH_LIMIT) -> DataFrame:
     """First paths person -> movie -> co-worker for everyone with a name."""
     g = load_graph(spark, data_dir)
-    return gs.person_neighborhood(g, name if name is not None else gs.name_of(g.people, DEFAULT_PERSON), limit)
+    return gs.person_neighborhood(g, name if name is not None else gs.name_of(g, DEFAULT_PERSON), limit)
 
 
 def title_neighborhood(spark: SparkSession, data_dir: str, title: str | None = None, limit: int = gs.DEFAULT_PATH_LIMIT) -> DataFrame:
@@ -75,7 +75,7 @@ def search_paths(g: Graph, name: str | None = None, limit: int = gs.DEFAULT_PATH
     """The person search's paths, at most ``limit`` rows, checkpointed to the
     shared folder once so both subgraph tables read them without searching again."""
     shared_dir(g.people.sparkSession)
-    return gs.person_neighborhood(g, name if name is not None else gs.name_of(g.people, DEFAULT_PERSON), limit).checkpoint()
+    return gs.person_neighborhood(g, name if name is not None else gs.name_of(g, DEFAULT_PERSON), limit).checkpoint()
 
 
 def subgraph_nodes(spark: SparkSession, data_dir: str, name: str | None = None, limit: int = gs.DEFAULT_PATH_LIMIT) -> DataFrame:
@@ -102,8 +102,8 @@ def co_credits(spark: SparkSession, data_dir: str, left_roles=None, right_roles=
 def pair_average_rating(spark: SparkSession, data_dir: str, name_a: str | None = None, name_b: str | None = None) -> DataFrame:
     """Mean rating of the movies two names share, over credit pairs."""
     g = load_graph(spark, data_dir)
-    a = name_a if name_a is not None else gs.name_of(g.people, DEFAULT_OTHER_PERSON)
-    b = name_b if name_b is not None else gs.name_of(g.people, DEFAULT_PERSON)
+    a = name_a if name_a is not None else gs.name_of(g, DEFAULT_OTHER_PERSON)
+    b = name_b if name_b is not None else gs.name_of(g, DEFAULT_PERSON)
     return pairs.pair_average_rating(g, a, b)
 
 
@@ -195,13 +195,13 @@ def person_filmography_page(
 def person_best_genre(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """The single highest-rated genre of one name."""
     g = load_graph(spark, data_dir)
-    return ppl.person_best_genre(g, name if name is not None else gs.name_of(g.people, DEFAULT_PERSON))
+    return ppl.person_best_genre(g, name if name is not None else gs.name_of(g, DEFAULT_PERSON))
 
 
 def person_rating_trend(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Mean rating per release year of one name's movies."""
     g = load_graph(spark, data_dir)
-    return ppl.person_rating_trend(g, name if name is not None else gs.name_of(g.people, DEFAULT_PERSON))
+    return ppl.person_rating_trend(g, name if name is not None else gs.name_of(g, DEFAULT_PERSON))
 
 
 def rating_trend_all_people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +212,7 @@ def rating_trend_all_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_profile(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """One name's best genre next to its yearly trend."""
     g = load_graph(spark, data_dir)
-    return ppl.person_profiles(g, name if name is not None else gs.name_of(g.people, DEFAULT_PERSON))
+    return ppl.person_profiles(g, name if name is not None else gs.name_of(g, DEFAULT_PERSON))
 
 
 def person_profiles_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,3 +238,8 @@ def separation_degrees(spark: SparkSession, data_dir: str, seed: str = DEFAULT_P
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of people joined by shared movies, with their sizes."""
     return network.collaboration_components(load_graph(spark, data_dir))
+
+
+def connection_chain(spark: SparkSession, data_dir: str, from_person: str = DEFAULT_PERSON, to_person: str | None = None) -> DataFrame:
+    """The shortest chain of shared movies from one person to another, or to the farthest one."""
+    return network.connection_chain(load_graph(spark, data_dir), from_person, to_person)

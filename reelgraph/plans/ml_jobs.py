@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgraph.operators import classifier
+from reelgraph.operators import catalog, classifier, forecast
 from reelgraph.plans.catalog_jobs import load_graph
 from reelgraph.session import warehouse_dir
-from reelgraph.sources.dumps import input_signature
+from reelgraph.sources.dumps import input_signature, read_dump
 from reelgraph.sources.tables import read_if_present
 
 
@@ -72,3 +72,9 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_band_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out movies by true and predicted band."""
     return classifier.rating_band_confusion(load_graph(spark, data_dir).movies)
+
+
+def forecast_unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimated rating for every movie without one, or with too few votes."""
+    titles = catalog.type_titles(catalog.filter_titles(read_dump(spark, data_dir, "title_basics")))
+    return forecast.forecast_ratings(titles, load_graph(spark, data_dir).movies)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph import schemas
-from reelgraph.operators import catalog, reports
+from reelgraph.operators import catalog, history, reports
 from reelgraph.operators.changes import graph_changes
 from reelgraph.plans.catalog_jobs import DUMPS, graph_database, read_dumps, store_graph, stored_graph
 from reelgraph.session import warehouse_dir
-from reelgraph.sources.dumps import input_signature
+from reelgraph.sources.dumps import input_signature, read_dump
 from reelgraph.sources.reports import read_report, write_report
 from reelgraph.sources.tables import publish, published, save_bucketed
 from reelgraph.streaming import credit_files, revisions
@@ -138,6 +138,12 @@ def rating_revisions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.daily_counts(spark.read.parquet(log_dir))
 
 
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating that each title has had, and the time for which it held."""
+    feed = spark.read.schema(schemas.RATING_UPDATES_DDL).parquet(f"{data_dir.rstrip('/')}/{revisions.FEED_FILES}")
+    return history.rating_history(read_dump(spark, data_dir, "title_ratings"), feed)
+
+
 def ingest_credit_files(spark: SparkSession, watch_dir: str, table_dir: str, checkpoint: str) -> DataFrame:
     """Loads the new credit files of a watched folder and returns all stored credits."""
     credit_files.ingest_credit_files(spark, watch_dir, table_dir, checkpoint)

@@ -30,12 +30,13 @@ from reelgraph.schemas import RATING_UPDATES_DDL
 from reelgraph.sources.tables import read_if_present
 
 LATEST_DDL = "tconst STRING, averageRating DOUBLE, numVotes BIGINT, updated_at TIMESTAMP, update_id BIGINT"
+FEED_FILES = "rating_updates*.parquet"
 LATE_AFTER = "1 hour"
 ANY_AGE = "36500d"
 
 
 def revision_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "rating_updates*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, file_glob: str = FEED_FILES, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The revision feed as a streaming DataFrame over Parquet files, or folders of them.
 
@@ -82,7 +83,7 @@ def run_latest_revisions(
     table_dir: str,
     checkpoint: str,
     after_batch: Callable[[DataFrame], None] | None = None,
-    file_glob: str = "rating_updates*.parquet",
+    file_glob: str = FEED_FILES,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Processes every available revision file and upserts the latest revision of each title
@@ -137,7 +138,7 @@ def run_revision_log(
     source_dir: str,
     log_dir: str,
     checkpoint: str,
-    file_glob: str = "rating_updates*.parquet",
+    file_glob: str = FEED_FILES,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Appends every new update id of the feed once to a log.

@@ -18,6 +18,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 9)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):

@@ -8,6 +8,7 @@ import pytest
 
 from reelgraph.operators import classifier, collaborations, graph_search, pairs, people, reports
 from reelgraph.operators.catalog import Graph
+from reelgraph.operators.movie_pages import movie_pages
 from reelgraph.schemas import CREDITS_DDL, MOVIES_DDL, PEOPLE_DDL
 
 MOVIES = [
@@ -127,6 +128,30 @@ def test_neighborhoods(graph):
     assert sorted((r.tconst, r.ordering) for r in title.collect()) == [("t1", 1), ("t1", 2), ("t1", 3), ("t4", 1), ("t4", 2)]
 
 
+def test_all_neighborhoods_are_those_of_each_name(graph):
+    for limit in (1, 3, 50):
+        every = rows(graph_search.person_neighborhood_all(graph, limit))
+        single = [r for name in ("Ann", "Bo", "Cy O'Neil") for r in rows(graph_search.person_neighborhood(graph, name, limit))]
+        assert every == sorted(single) and len(every) >= 3
+    with pytest.raises(ValueError):
+        graph_search.person_neighborhood_all(graph, 0)
+
+
+def test_copies_of_credits_make_paths(graph):
+    doubled = Graph(graph.movies, graph.people, graph.credits.unionByName(graph.credits.where("tconst = 't6'")))
+    assert rows(graph_search.person_neighborhood(doubled, "Cy O'Neil"))[-2:] == 2 * [("Cy O'Neil", "n3", "t6", 1, "n3", 1)]
+
+
+def test_movie_pages_list_people_and_more_movies(graph):
+    pages = {r.tconst: r for r in movie_pages(graph, k=2).collect()}
+    assert [(p.nconst, p.name, p.category) for p in pages["t1"].people] == [("n1", "Ann", "actress"), ("n2", "Bo", "actor"), ("n2", "Bo", "director")]
+    assert {t: r.more for t, r in pages.items()} == {
+        "t1": ["t5", "t2"], "t2": ["t1", "t5"], "t3": ["t6", "t5"], "t4": ["t1", "t5"], "t5": ["t6", "t1"], "t6": ["t3", "t5"], "t7": [], "t8": []
+    }
+    doubled = Graph(graph.movies, graph.people, graph.credits.unionByName(graph.credits))
+    assert rows(movie_pages(doubled, k=2)) == rows(movie_pages(graph, k=2))
+
+
 def test_feature_classes(graph):
     got = {r.tconst: (r.ratingCategory, r.runtimeCategory, r.yearCategory) for r in classifier.rating_features(graph.movies).collect()}
     assert got == {

@@ -43,6 +43,35 @@ def test_unknown_seed_gives_nothing(spark, data_dir):
     assert network.separation_degrees(graph, "nm-not-a-person").count() == 0
 
 
+def plain_chain(links, start, end):
+    """The people on the first of all shortest chains, by id."""
+    left = _bfs(links, end)
+    if start not in left:
+        return []
+    chain = [start]
+    while chain[-1] != end:
+        chain.append(min(p for p in links[chain[-1]] if left.get(p) == left[chain[-1]] - 1))
+    return chain
+
+
+def test_chains_are_the_first_of_the_shortest(spark, data_dir):
+    graph = load_graph(spark, str(data_dir / "sf0.001"))
+    links, on = _links(graph), defaultdict(set)
+    for r in graph.credits.select("tconst", "nconst").collect():
+        on[r.nconst].add(r.tconst)
+    people = sorted(r.nconst for r in graph.people.select("nconst").collect())
+    start = max(people, key=lambda p: len(links[p]))
+    distance = _bfs(links, start)
+    farthest = min(distance, key=lambda p: (-distance[p], p))
+    alone = next((p for p in people if p not in distance), "nm-nobody")
+    for end, want in ((None, plain_chain(links, start, farthest)), (start, [start]), (alone, []), ("nm-nobody", [])):
+        rows = network.connection_chain(graph, start, end).collect()
+        assert [r.nconst for r in rows] == want and [r.step for r in rows] == list(range(len(want)))
+        for before, row in zip(rows, rows[1:]):
+            assert row.tconst == min(on[before.nconst] & on[row.nconst]) and row.primaryTitle is not None
+    assert len(plain_chain(links, start, farthest)) > 2
+
+
 def test_components_match_bfs(spark, data_dir):
     graph = load_graph(spark, str(data_dir / "odd"))
     links = _links(graph)

@@ -4,7 +4,8 @@ A text is split by a pattern into pieces, and the bytes of a piece are merged pa
 pair: always the pair of lowest rank, the leftmost of equals.  The leaves of a segment tree
 hold the ranks of adjacent pairs, so its root names the next merge, and each merge updates
 the few leaves around it in logarithmic time.  Many pieces of one width are merged at once,
-one numpy row each.
+one numpy row each.  A long piece has a tree of its own, in which all places of the root's pair
+are merged in one pass: pairs that arise from a merge always have a higher rank.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from reelgraph.llm.text_blocks import Block, piece_hashes, punctuation_cuts, rag
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.iinfo(np.int64).max
 ROWS_AT_ONCE = 20_000
+LONG_PIECE = 512
 
 
 def printable_bytes() -> list[str]:
@@ -77,6 +79,10 @@ class ByteBpe:
         widths = np.left_shift(1, np.ceil(np.log2(np.maximum(lengths, 2))).astype(np.int64))
         for width in np.unique(widths).tolist():
             members = np.flatnonzero(widths == width)
+            if width >= LONG_PIECE:
+                for i in members.tolist():
+                    out[i] = self._merge_long(pieces[i], width)
+                continue
             step = max(1, ROWS_AT_ONCE * 16 // width)
             for at in range(0, len(members), step):
                 some = members[at : at + step]
@@ -136,6 +142,46 @@ class ByteBpe:
             rows = rows[tree[rows, 1] != NONE]
         return symbols[:, :width], alive
 
+    def _merge_long(self, piece: bytes, width: int) -> np.ndarray:
+        """The ids of one piece, whose tree has ``width`` leaves."""
+        symbols = np.append(self.byte_ids[np.frombuffer(piece, np.uint8)], 0)
+        end = len(piece)  # stands for no neighbour
+        after, before = np.arange(1, end + 2), np.arange(-1, end)
+        before[0] = end
+        alive = np.ones(end, bool)
+        tree = np.full(2 * width, NONE, np.int64)
+        tree[width : width + end - 1] = self.pair_ranks(symbols[: end - 1], symbols[1:end])
+        level = width
+        while level > 1:
+            tree[level // 2 : level] = np.minimum(tree[level : 2 * level : 2], tree[level + 1 : 2 * level : 2])
+            level //= 2
+        while tree[1] != NONE:
+            rank, nodes = tree[1], np.array([1])
+            while nodes[0] < width:  # down to all leaves of this rank
+                nodes = np.stack([2 * nodes, 2 * nodes + 1], axis=1).ravel()
+                nodes = nodes[tree[nodes] == rank]
+            here = nodes - width
+            # Of places in a row that overlap, as in "aaaa", every second one from the left merges.
+            starts = np.append(True, after[here[:-1]] != here[1:])
+            first = np.flatnonzero(starts)[np.cumsum(starts) - 1]
+            here = here[(np.arange(len(here)) - first) % 2 == 0]
+            gone = after[here]
+            following = after[gone]
+            symbols[here] = self.merged[rank]
+            alive[gone] = False
+            after[here] = following
+            before[following] = here
+            touched = np.unique(np.append(here, before[here]))
+            touched = touched[touched < end]
+            beside = after[touched]
+            ranks = np.where(beside < end, self.pair_ranks(symbols[touched], symbols[beside]), NONE)
+            nodes = np.concatenate([touched, gone]) + width
+            tree[nodes] = np.concatenate([ranks, np.full(len(gone), NONE)])
+            while nodes[0] > 1:
+                nodes = np.unique(nodes >> 1)
+                tree[nodes] = np.minimum(tree[2 * nodes], tree[2 * nodes + 1])
+        return symbols[:end][alive]
+
     def encode(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all chunks, and how many each has."""
         known: dict[bytes, int] = {}

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.llm.documents import saved
+from reelgraph.sources.exports import number_rows
 
 
 def source_targets(sources: DataFrame, total: float, most: float) -> DataFrame:
@@ -96,22 +97,12 @@ def mix_sources(docs: DataFrame, size, weights, id_col: str = "doc_id", **settin
 def cycled_weights(sources: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
     """Weights dealt in turn to the sources in order of their names, null last.
 
-    A source's place is the number of names before it.  Names are counted per leading
-    characters first, so no task orders them all.
+    Names are numbered in ordered blocks, so no task orders them all.
     """
-    from pyspark.sql import Window
-
-    head = F.substring("source", 1, 2)
-    heads = sources.groupBy(head.alias("head")).agg(F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(F.col("head").asc_nulls_last())
-    before = heads.select(
-        "head", (F.sum("n").over(order) - F.col("n")).alias("before")
-    )
-    place = F.row_number().over(Window.partitionBy(head).orderBy(F.col("source").asc_nulls_last())) - 1
-    placed = sources.withColumn("place", place).withColumn("lead", head)
+    named = number_rows(sources.where(F.col("source").isNotNull()), "source", []).drop("row_count")
+    last = F.lit(named.count()).cast("long")
+    placed = named.unionByName(sources.where(F.col("source").isNull()).withColumn("position", last))
     cycle = F.array(*[F.lit(w) for w in weights])
-    return placed.join(before, F.col("lead").eqNullSafe(F.col("head"))).select(
-        "source",
-        "source_size",
-        F.element_at(cycle, ((F.col("before") + F.col("place")) % len(weights) + 1).cast("int")).alias("weight"),
+    return placed.select(
+        "source", "source_size", F.element_at(cycle, (F.col("position") % len(weights) + 1).cast("int")).alias("weight")
     )

@@ -8,10 +8,13 @@ The less similar texts may be, the more keys are taken, so that few pairs are mi
 1. Equal shingle sets become one node, whose keys are computed once.
 2. Keys that only one node has are dropped, and the rest are paired.  The nodes of a table
    are linked to its smallest node, never with each other, and connected into clusters.
-3. Full sets are compared within clusters only.  Large clusters are cut into blocks, and
-   each task compares two blocks by a matrix product and returns only the links that
-   connect its documents.
-4. Linked documents are connected into groups, named by their smallest id.
+3. Texts of one template fall into one cluster, though most may differ too much.  So large
+   clusters are taken apart again: similar sets share one of their rarest shingles, and only
+   texts that do so stay together.
+4. Full sets are compared within clusters only.  Clusters that are still large are cut into
+   blocks, and each task compares two blocks by a matrix product and returns only the links
+   that connect its documents.
+5. Linked documents are connected into groups, named by their smallest id.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ MISSED = 0.00015  # chance that a pair just similar enough agrees on no key of a
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 2_000_000
 COLUMNS_AT_ONCE = 4096
+RARITY_CELLS = 1 << 20  # shingles are counted in so many cells; those that share one seem less rare
 
 
 def keys_needed(similarity: float) -> int:
@@ -126,6 +130,60 @@ def candidate_clusters(nodes: DataFrame, n_keys: int) -> DataFrame:
     return connected_components(links.distinct())
 
 
+def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """In how many texts the shingles of each cell occur, up to the largest int."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(RARITY_CELLS, np.int64)
+        for block in text_blocks(batches, "text"):
+            hashes, _ = shingle_sets(block, size)
+            cells += np.bincount((hashes % np.uint64(RARITY_CELLS)).astype(np.int64), minlength=RARITY_CELLS)
+        used = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], ["cell", "n"])
+
+    found = docs.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RARITY_CELLS, np.int32)
+    counts[found["cell"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
+    return counts
+
+
+def clusters_by_rare_shingles(docs: DataFrame, size: int, share: int, of: int) -> DataFrame:
+    """Texts that may be similar, connected: ``node`` and ``component``.
+
+    Similar sets of n shingles have ``share`` / ``of`` * n or more in common.  So if all are sorted
+    alike, they share one of the first n - ``share`` / ``of`` * n + 1.  Rare ones come first, which
+    unrelated texts don't share.  No link is lost, whatever the counts are.
+    """
+    counts = shingle_counts(docs, size)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text"):
+            hashes, starts = shingle_sets(block, size)
+            sizes = np.diff(starts)
+            rows = np.repeat(np.arange(len(block)), sizes)
+            often = counts[(hashes % np.uint64(RARITY_CELLS)).astype(np.int64)]
+            order = np.lexsort((hashes, often, rows))
+            first = sizes + share * sizes // -of + 1
+            leading = order[np.arange(len(hashes)) - starts[rows] < first[rows]]
+            leading = leading[often[leading] > 1]  # no other text has the others
+            ids = block.column("id").to_numpy()[rows[leading]]
+            order = np.lexsort((ids, hashes[leading]))
+            shared, ids = hashes[leading][order], ids[order]
+            new = np.append(True, shared[1:] != shared[:-1])[: len(ids)]
+            least = np.repeat(ids[new], np.diff(np.append(np.flatnonzero(new), len(ids))))
+            # A shingle's smallest text stands for all of the block, which are linked to it here.
+            links = np.unique(np.stack([ids, least])[:, ids != least], axis=1)
+            keys = [*shared[new].view(np.int64).tolist(), *[None] * links.shape[1]]
+            columns = [np.append(ids[new], links[0]), np.append(ids[new], links[1])]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *map(pa.array, columns)], ["shingle", "a", "b"])
+
+    found = saved(docs.mapInArrow(link, "shingle long, a long, b long"))
+    single = found.where("shingle IS NOT NULL").select("shingle", "a")
+    hubs = single.groupBy("shingle").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    links = single.join(hubs, "shingle").where("a <> b").select("a", "b")
+    return connected_components(links.unionByName(found.where("shingle IS NULL").select("a", "b")))
+
+
 def _connected(linked: np.ndarray) -> np.ndarray:
     """The first row that each row of a symmetric matrix of links reaches."""
     label = np.full(len(linked), -1)
@@ -197,6 +255,13 @@ def confirmed_links(members: DataFrame, size: int, share: int, of: int) -> DataF
     return rows.groupBy("cluster", "p", "q").applyInPandas(compare, "a long, b long")
 
 
+def in_blocks(sized: DataFrame) -> DataFrame:
+    """Documents with their ``cluster`` and the number of ``blocks`` that it is compared in."""
+    weight = F.greatest(F.count(F.lit(1)) / F.lit(BLOCK_DOCS), F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))
+    blocks = sized.groupBy("component").agg(F.ceil(weight).cast("int").alias("blocks"))
+    return sized.join(blocks, "component").select("id", "n_shingles", F.col("component").alias("cluster"), "blocks")
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -221,10 +286,12 @@ def near_duplicates(
     nodes = full.groupBy(*prints).agg(F.min("id").alias("node"))
     clusters = candidate_clusters(full.join(nodes, prints).where("id = node").dropDuplicates(["id"]).select("id", "keys"), n_keys)
     sized = signed.select("id", "n_shingles").distinct().join(clusters.withColumnRenamed("node", "id"), "id")
-    weight = F.greatest(F.count(F.lit(1)) / F.lit(BLOCK_DOCS), F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))
-    blocks = sized.groupBy("component").agg(F.ceil(weight).cast("int").alias("blocks"))
-    placed = sized.join(blocks, "component").select("id", F.col("component").alias("cluster"), "blocks")
-    links = confirmed_links(rows.join(placed, "id"), shingle_words, share, of)
+    placed = in_blocks(sized)
+    large = saved(placed.where("blocks > 1").select("id", "n_shingles"))
+    if not large.isEmpty():
+        apart = clusters_by_rare_shingles(rows.join(large, "id").select("id", "text"), shingle_words, share, of)
+        placed = placed.where("blocks = 1").unionByName(in_blocks(large.join(apart.withColumnRenamed("node", "id"), "id")))
+    links = confirmed_links(rows.join(placed.drop("n_shingles"), "id"), shingle_words, share, of)
     equal = full.join(nodes, prints).where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b"))
     groups = connected_components(saved(links.unionByName(equal)))
     found = signed.join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -3,6 +3,8 @@
 import re
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from reelgraph.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from reelgraph.llm.near_dedup import ROWS, drop_near_duplicates, keys_needed, near_duplicates
 from reelgraph.llm.repeated_passages import remove_repeated_passages
@@ -66,6 +68,21 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got.collect()} == brute_components(rows, 3, 85)
 
 
+def test_texts_of_one_template_are_taken_apart(spark, monkeypatch):
+    from reelgraph.llm import near_dedup
+
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 16)
+    template = [f"t{i}" for i in range(140)]
+    # Made-up letters: the same first part, and an ending of their own that every tenth one repeats.
+    rows = [(i, " ".join(template + [f"own{i - i % 10 // 9}x{k}" for k in range(70)])) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    named = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
+    clusters = near_dedup.clusters_by_rare_shingles(named, 3, 85, 100).groupBy("component").count().collect()
+    assert {(r["component"], r["count"]) for r in clusters} == {(i, 2) for i in range(8, 150, 10)}
+    got = near_duplicates(docs, shingle_words=3, share=85)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got.collect()} == brute_components(rows, 3, 85)
+
+
 def test_dropping_near_duplicates_leaves_one_of_each_group(docs, rows):
     kept = {i for i, (_, label) in brute_components(rows, 5, 80).items() if i == label}
     assert {r["doc_id"] for r in drop_near_duplicates(docs).collect()} == kept

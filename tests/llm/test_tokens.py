@@ -1,6 +1,8 @@
 """Token ids against the tokenizers library, and files read back."""
 
 import os
+import random
+import time
 
 import numpy as np
 import pytest
@@ -30,11 +32,22 @@ def test_byte_bpe_encodes_and_decodes_like_the_library(docs, no_docs, rows, toke
 
 def test_long_pieces_merge_the_leftmost_lowest_pair(tokenizers_dir):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
-    texts = ["a" * 1000, "ab" * 700, "é" * 333, "x"]
+    pick = random.Random(4)
+    texts = ["a" * 1000, "a" * 1001, "ab" * 700, "é" * 333, "x", "the" * 2000, *("".join(pick.choices("aeinrst", k=n)) for n in (511, 512, 513, 5000))]
     ids, lengths = byte_bpe.ByteBpe(path).encode([t.encode() for t in texts])
     assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == library_ids(path, texts)[1]
 
 
+def test_very_long_pieces_take_little_time(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    text = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz", k=100_000))
+    tokenizer = byte_bpe.ByteBpe(path)
+    start = time.perf_counter()
+    ids, _ = tokenizer.encode([text.encode()])
+    assert time.perf_counter() - start < 5
+    assert ids.tolist() == library_ids(path, [text])[1][0]
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, rows, tokenizers_dir, tmp_path):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     ordered = sorted(rows, key=lambda r: r[0])

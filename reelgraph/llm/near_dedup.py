@@ -36,6 +36,7 @@ ROWS = 4  # minimum hashes in a key: sets of similarity 0.85 agree on one half t
 MISSED = 0.00015  # chance that a pair just similar enough agrees on no key of a collection
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 2_000_000
+FEW_BLOCKS = 16  # each set is sent as often as its cluster has blocks; up to here that costs less than another look at the texts
 COLUMNS_AT_ONCE = 4096
 RARITY_CELLS = 1 << 20  # shingles are counted in so many cells; those that share one seem less rare
 
@@ -147,6 +148,19 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
+def _first_linked(keys: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """The first row that each row reaches through keys that rows share."""
+    label = np.arange(n_rows)
+    while True:
+        least = np.full(int(keys.max()) + 1 if len(keys) else 0, n_rows)
+        np.minimum.at(least, keys, label[rows])
+        lower = label.copy()
+        np.minimum.at(lower, rows, least[keys])
+        if (lower == label).all():
+            return label
+        label = lower
+
+
 def clusters_by_rare_shingles(docs: DataFrame, size: int, share: int, of: int) -> DataFrame:
     """Texts that may be similar, connected: ``node`` and ``component``.
 
@@ -166,15 +180,15 @@ def clusters_by_rare_shingles(docs: DataFrame, size: int, share: int, of: int) -
             first = sizes + share * sizes // -of + 1
             leading = order[np.arange(len(hashes)) - starts[rows] < first[rows]]
             leading = leading[often[leading] > 1]  # no other text has the others
-            ids = block.column("id").to_numpy()[rows[leading]]
-            order = np.lexsort((ids, hashes[leading]))
-            shared, ids = hashes[leading][order], ids[order]
-            new = np.append(True, shared[1:] != shared[:-1])[: len(ids)]
-            least = np.repeat(ids[new], np.diff(np.append(np.flatnonzero(new), len(ids))))
-            # A shingle's smallest text stands for all of the block, which are linked to it here.
-            links = np.unique(np.stack([ids, least])[:, ids != least], axis=1)
-            keys = [*shared[new].view(np.int64).tolist(), *[None] * links.shape[1]]
-            columns = [np.append(ids[new], links[0]), np.append(ids[new], links[1])]
+            # Texts of this block are connected here, so that each shingle and each text is one row.
+            shared, which = np.unique(hashes[leading], return_inverse=True)
+            first_row = _first_linked(which, rows[leading], len(block))
+            ids = block.column("id").to_numpy()
+            moved = np.flatnonzero(first_row != np.arange(len(block)))
+            holder = np.zeros(len(shared), np.int64)
+            holder[which] = first_row[rows[leading]]
+            keys = [*shared.view(np.int64).tolist(), *[None] * len(moved)]
+            columns = [np.append(ids[holder], ids[moved]), np.append(ids[holder], ids[first_row[moved]])]
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *map(pa.array, columns)], ["shingle", "a", "b"])
 
     found = saved(docs.mapInArrow(link, "shingle long, a long, b long"))
@@ -287,10 +301,10 @@ def near_duplicates(
     clusters = candidate_clusters(full.join(nodes, prints).where("id = node").dropDuplicates(["id"]).select("id", "keys"), n_keys)
     sized = signed.select("id", "n_shingles").distinct().join(clusters.withColumnRenamed("node", "id"), "id")
     placed = in_blocks(sized)
-    large = saved(placed.where("blocks > 1").select("id", "n_shingles"))
+    large = saved_table(placed.where(F.col("blocks") > FEW_BLOCKS).select("id", "n_shingles"))
     if not large.isEmpty():
         apart = clusters_by_rare_shingles(rows.join(large, "id").select("id", "text"), shingle_words, share, of)
-        placed = placed.where("blocks = 1").unionByName(in_blocks(large.join(apart.withColumnRenamed("node", "id"), "id")))
+        placed = placed.where(F.col("blocks") <= FEW_BLOCKS).unionByName(in_blocks(large.join(apart.withColumnRenamed("node", "id"), "id")))
     links = confirmed_links(rows.join(placed.drop("n_shingles"), "id"), shingle_words, share, of)
     equal = full.join(nodes, prints).where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b"))
     groups = connected_components(saved(links.unionByName(equal)))

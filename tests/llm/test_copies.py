@@ -72,6 +72,7 @@ def test_texts_of_one_template_are_taken_apart(spark, monkeypatch):
     from reelgraph.llm import near_dedup
 
     monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 16)
+    monkeypatch.setattr(near_dedup, "FEW_BLOCKS", 1)
     template = [f"t{i}" for i in range(140)]
     # Made-up letters: the same first part, and an ending of their own that every tenth one repeats.
     rows = [(i, " ".join(template + [f"own{i - i % 10 // 9}x{k}" for k in range(70)])) for i in range(150)]

@@ -28,6 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NONE = np.iinfo(np.int64).max
 ROWS_AT_ONCE = 20_000
 LONG_PIECE = 512
+MOST_CHUNKS = 300_000  # that a worker remembers
 
 
 def printable_bytes() -> list[str]:
@@ -215,7 +216,7 @@ class ByteBpe:
 @functools.cache  # a worker keeps its pieces from one task to the next
 def loaded(path: str) -> tuple[ByteBpe, PieceTokens]:
     tokenizer = ByteBpe(path)
-    return tokenizer, PieceTokens(tokenizer.encode)
+    return tokenizer, PieceTokens(tokenizer.encode, MOST_CHUNKS)
 
 
 def chunk_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

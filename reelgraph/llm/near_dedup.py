@@ -35,7 +35,7 @@ from reelgraph.operators.components import connected_components
 ROWS = 4  # minimum hashes in a key: sets of similarity 0.85 agree on one half the time
 MISSED = 0.00015  # chance that a pair just similar enough agrees on no key of a collection
 BLOCK_DOCS = 512
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 FEW_BLOCKS = 16  # each set is sent as often as its cluster has blocks; up to here that costs less than another look at the texts
 COLUMNS_AT_ONCE = 4096
 RARITY_CELLS = 1 << 20  # shingles are counted in so many cells; those that share one seem less rare

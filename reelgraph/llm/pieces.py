@@ -26,11 +26,11 @@ def as_runs(lists: list) -> tuple[np.ndarray, np.ndarray]:
 class PieceTokens:
     """Token ids of pieces; ``encode`` takes the bytes of new ones and returns ids and lengths.
 
-    The store is emptied when it holds ``MOST_PIECES``, which bounds its memory.
+    The store is emptied when it holds ``most`` pieces, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = MOST_PIECES):
+        self.encode, self.most = encode, most
         self.clear()
 
     def clear(self) -> None:
@@ -51,7 +51,7 @@ class PieceTokens:
         """All ids, piece after piece, and how many each piece has."""
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
-        if len(self.places) + len(keys) > MOST_PIECES:
+        if len(self.places) + len(keys) > self.most:
             self.clear()
         new = [i for i, key in enumerate(keys) if key not in self.places]
         if new:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -64,6 +65,15 @@ def word_encoder(tokenizer_path: str) -> PieceTokens:
     return PieceTokens(encode)
 
 
+@functools.cache
+def ignores_case(tokenizer_path: str) -> bool:
+    """Whether the tokenizer lower-cases A to Z before all else, so that case makes no new piece."""
+    from tokenizers import Tokenizer
+
+    normalizer = Tokenizer.from_file(tokenizer_path).normalizer
+    return normalizer is not None and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+
+
 def highest_id(tokenizer_path: str) -> int:
     """The largest id that the tokenizer gives."""
     from tokenizers import Tokenizer
@@ -82,10 +92,10 @@ def word_parts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _encoded(batches: Iterator[pa.RecordBatch], text_col: str, tokenizer_path: str, end_id: int):
     """Document ids and the token ids of each whole text, end id included."""
-    encode = word_encoder(tokenizer_path)
+    encode, fold = word_encoder(tokenizer_path), ignores_case(tokenizer_path)
     for block in text_blocks(batches, text_col):
         begins, ends, starts = word_parts(block)
-        ids, lengths = encode(piece_hashes(block.data, begins, ends, False), block.data, begins, ends)
+        ids, lengths = encode(piece_hashes(block.data, begins, ends, fold), block.data, begins, ends)
         ends = np.cumsum(row_counts(lengths, starts))
         ids = np.insert(ids, ends, end_id)
         yield block.rows.column(0).to_pylist(), np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1])

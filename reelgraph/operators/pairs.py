@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.functions.ratings import exact_mean, tenths
+from reelgraph.functions.ratings import RATING_SCALE, exact_mean, tenths
 from reelgraph.operators.catalog import Graph
 from reelgraph.operators.graph_search import _roles, _value, credit_rows, weighted_pairs
+from reelgraph.session import shared_dir
 
 ACTING_ROLES = ("actor", "actress")
 DIRECTING_ROLES = ("director",)
@@ -86,36 +87,48 @@ def pair_average_rating(graph: Graph, name_a: str | Column, name_b: str | Column
     return sums.select(exact_mean("units", F.coalesce("n", F.lit(0))).alias("avg_rating"))
 
 
+def _best_pairs(graph: Graph, k: int, by_name: bool) -> DataFrame:
+    """The k best-rated pairs of ids or names: ``a``, ``b`` and ``avg_rating``, ties to the smaller pair.
+
+    No mean exceeds the best rating of a movie that the pair shares.  So only pairs on movies
+    rated ``floor`` or more are averaged, over all that they share, and ``floor`` falls in
+    growing steps until k pairs reach it: any other pair is below.
+    """
+    shared_dir(graph.credits.sparkSession)
+    rows = credit_rows(graph.credits)
+    if by_name:
+        named = graph.names.where(F.col("primaryName").isNotNull())
+        rows = rows.join(named, "nconst").select("tconst", "ordering", F.col("primaryName").alias("nconst"), "category", "m")
+    rated = graph.movies.select("tconst", tenths("averageRating").alias("units")).where(F.col("units").isNotNull())
+    highest, lowest = rated.agg(F.max("units"), F.min("units")).first()
+    floor, step, pair = highest or 0, 1, ["nconst_a", "nconst_b"]
+    while True:
+        top = rows.join(rated.where(F.col("units") >= floor), "tconst", "left_semi")
+        wanted = weighted_pairs(top, top).select(*pair).distinct().checkpoint()
+        theirs = rows.join(wanted.select(F.col("nconst_a").alias("nconst")).distinct(), "nconst", "left_semi")
+        shared = weighted_pairs(theirs, theirs).join(wanted, pair, "left_semi").join(rated, "tconst")
+        sums = shared.groupBy(*pair).agg(F.sum(F.col("units") * F.col("w")).alias("units"), F.sum("w").alias("n"))
+        means = sums.select(F.col("nconst_a").alias("a"), F.col("nconst_b").alias("b"), exact_mean("units", "n").alias("avg_rating"))
+        best = means.orderBy(F.desc("avg_rating"), "a", "b").limit(k).checkpoint()
+        found, least = best.agg(F.count(F.lit(1)), F.min("avg_rating")).first()
+        if lowest is None or floor <= lowest or (found == k and least >= floor / RATING_SCALE):
+            return best
+        floor, step = floor - step, 2 * step
+
+
 def top_pair_by_id(graph: Graph, k: int = 1) -> DataFrame:
     """The k best-rated id pairs, ties to the smaller ids, with their names."""
-    best = (
-        pair_ratings_by_id(graph)
-        .where(F.col("avg_rating").isNotNull())
-        .orderBy(F.desc("avg_rating"), "nconst_a", "nconst_b")
-        .limit(k)
-    )
-    names = graph.names
+    best = _best_pairs(graph, k, by_name=False).toDF("actor_nconst", "director_nconst", "avg_rating")
     return (
-        best.join(names.select(F.col("nconst").alias("nconst_a"), F.col("primaryName").alias("actor_name")), "nconst_a", "left")
-        .join(names.select(F.col("nconst").alias("nconst_b"), F.col("primaryName").alias("director_name")), "nconst_b", "left")
-        .select(
-            F.col("nconst_a").alias("actor_nconst"),
-            F.col("nconst_b").alias("director_nconst"),
-            "actor_name",
-            "director_name",
-            "avg_rating",
-        )
+        best.join(graph.names.toDF("actor_nconst", "actor_name"), "actor_nconst", "left")
+        .join(graph.names.toDF("director_nconst", "director_name"), "director_nconst", "left")
+        .select("actor_nconst", "director_nconst", "actor_name", "director_name", "avg_rating")
     )
 
 
 def top_pair_by_name(graph: Graph, k: int = 1) -> DataFrame:
     """The k best-rated name pairs, ties to the smaller names in code-point order."""
-    return (
-        pair_ratings_by_name(graph)
-        .orderBy(F.desc("avg_rating"), "name_a", "name_b")
-        .limit(k)
-        .select(F.col("name_a").alias("actor_name"), F.col("name_b").alias("director_name"), "avg_rating")
-    )
+    return _best_pairs(graph, k, by_name=True).toDF("actor_name", "director_name", "avg_rating")
 
 
 def actor_director_ratings(graph: Graph, left_roles=ACTING_ROLES, right_roles=DIRECTING_ROLES) -> DataFrame:

@@ -80,10 +80,10 @@ def store_graph(spark: SparkSession, data_dir: str, movies: DataFrame, fmt: str
     """
     db, source = graph_database(spark, data_dir), input_signature(spark, data_dir, DUMPS, fmt)
     names = read_dump(spark, data_dir, "name_basics", fmt)
-    stored = {"movies": save_bucketed(movies, db, "movies", "tconst")}
+    stored = {"movies": save_bucketed(movies, db, "movies", "tconst", "primaryTitle")}
     kept = catalog.kept_credits(read_dump(spark, data_dir, "title_principals", fmt), spark.table(stored["movies"]))
     stored["credits"] = save_bucketed(catalog.build_credits(kept, names), db, "credits", "tconst")
-    stored["people"] = save_bucketed(catalog.build_people(names, spark.table(stored["credits"])), db, "people", "nconst")
+    stored["people"] = save_bucketed(catalog.build_people(names, spark.table(stored["credits"])), db, "people", "nconst", "primaryName")
     publish(spark, db, stored | {"source": source, "revisions": revisions})
     return {name: spark.table(table).count() for name, table in stored.items()}
 

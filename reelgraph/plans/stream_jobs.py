@@ -52,14 +52,14 @@ def merge_graph(spark: SparkSession, data_dir: str, latest: DataFrame, applied:
     db = graph_database(spark, data_dir)
     current, old, d = published(spark, db), stored_graph(spark, data_dir), read_dumps(spark, data_dir)
     revised = catalog.build_movies(d["title_basics"], latest)
-    stored = {"movies": save_bucketed(old.movies.join(latest, "tconst", "left_anti").unionByName(revised), db, "movies", "tconst")}
+    stored = {"movies": save_bucketed(old.movies.join(latest, "tconst", "left_anti").unionByName(revised), db, "movies", "tconst", "primaryTitle")}
     movies = spark.table(stored["movies"])
     entering = movies.select("tconst").join(old.movies, "tconst", "left_anti")
     more = catalog.build_credits(catalog.kept_credits(d["title_principals"], entering), d["name_basics"])
     stored["credits"] = save_bucketed(old.credits.join(movies, "tconst", "left_semi").unionByName(more), db, "credits", "tconst")
     credited = spark.table(stored["credits"]).select("nconst").distinct()
     people = catalog.build_people(d["name_basics"], credited.join(old.people, "nconst", "left_anti"))
-    stored["people"] = save_bucketed(old.people.join(credited, "nconst", "left_semi").unionByName(people), db, "people", "nconst")
+    stored["people"] = save_bucketed(old.people.join(credited, "nconst", "left_semi").unionByName(people), db, "people", "nconst", "primaryName")
     publish(spark, db, current | stored | {"revisions": applied})
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions.ratings import RATING_SCALE, exact_mean, tenths
 from reelgraph.operators.catalog import Graph
-from reelgraph.operators.graph_search import _roles, _value, credit_rows, weighted_pairs
+from reelgraph.operators.graph_search import _roles, _value, credit_rows, pair_weight, weighted_pairs
 from reelgraph.session import shared_dir
 
 ACTING_ROLES = ("actor", "actress")
@@ -92,24 +92,30 @@ def _best_pairs(graph: Graph, k: int, by_name: bool) -> DataFrame:
 
     No mean exceeds the best rating of a movie that the pair shares.  So only pairs on movies
     rated ``floor`` or more are averaged, over all that they share, and ``floor`` falls in
-    growing steps until k pairs reach it: any other pair is below.
+    growing steps until k pairs reach it: any other pair is below.  The rated credits are
+    saved once, so that no step reads the graph again.
     """
     shared_dir(graph.credits.sparkSession)
-    rows = credit_rows(graph.credits)
-    if by_name:
-        named = graph.names.where(F.col("primaryName").isNotNull())
-        rows = rows.join(named, "nconst").select("tconst", "ordering", F.col("primaryName").alias("nconst"), "category", "m")
     rated = graph.movies.select("tconst", tenths("averageRating").alias("units")).where(F.col("units").isNotNull())
-    highest, lowest = rated.agg(F.max("units"), F.min("units")).first()
-    floor, step, pair = highest or 0, 1, ["nconst_a", "nconst_b"]
+    rows = credit_rows(graph.credits).join(rated, "tconst").withColumnRenamed("nconst", "person")
+    if by_name:
+        named = graph.names.where(F.col("primaryName").isNotNull()).toDF("person", "name")
+        rows = rows.join(named, "person").drop("person").withColumnRenamed("name", "person")
+    rows = rows.select("tconst", "ordering", "person", "m", "units").checkpoint()
+
+    def paired(side: DataFrame) -> DataFrame:
+        both = side.alias("a").join(side.alias("b"), F.col("a.tconst") == F.col("b.tconst"))
+        columns = F.col("a.person").alias("a"), F.col("b.person").alias("b"), F.col("a.units").alias("units")
+        return both.select(*columns, pair_weight().alias("w")).where("w > 0")
+
+    highest, lowest = rows.agg(F.max("units"), F.min("units")).first()
+    floor, step = highest or 0, 1
     while True:
-        top = rows.join(rated.where(F.col("units") >= floor), "tconst", "left_semi")
-        wanted = weighted_pairs(top, top).select(*pair).distinct().checkpoint()
-        theirs = rows.join(wanted.select(F.col("nconst_a").alias("nconst")).distinct(), "nconst", "left_semi")
-        shared = weighted_pairs(theirs, theirs).join(wanted, pair, "left_semi").join(rated, "tconst")
-        sums = shared.groupBy(*pair).agg(F.sum(F.col("units") * F.col("w")).alias("units"), F.sum("w").alias("n"))
-        means = sums.select(F.col("nconst_a").alias("a"), F.col("nconst_b").alias("b"), exact_mean("units", "n").alias("avg_rating"))
-        best = means.orderBy(F.desc("avg_rating"), "a", "b").limit(k).checkpoint()
+        wanted = paired(rows.where(F.col("units") >= floor)).select("a", "b").distinct().checkpoint()
+        theirs = rows.join(wanted.select(F.col("a").alias("person")).distinct(), "person", "left_semi")
+        sums = paired(theirs).join(wanted, ["a", "b"], "left_semi").groupBy("a", "b")
+        means = sums.agg(F.sum(F.col("units") * F.col("w")).alias("units"), F.sum("w").alias("n"))
+        best = means.select("a", "b", exact_mean("units", "n").alias("avg_rating")).orderBy(F.desc("avg_rating"), "a", "b").limit(k).checkpoint()
         found, least = best.agg(F.count(F.lit(1)), F.min("avg_rating")).first()
         if lowest is None or floor <= lowest or (found == k and least >= floor / RATING_SCALE):
             return best

@@ -6,15 +6,16 @@ network is the bipartite person-movie graph seen through movies.  Both
 algorithms iterate over that bipartite graph instead of materializing the
 person-to-person links, whose number grows with the square of a movie's cast.
 
-Each round is a handful of joins and aggregations.  Its result is written as a
-reliable checkpoint in the shared checkpoint folder, which cuts the lineage
-(round k does not replay rounds 1..k-1 after a lost executor) and keeps every
-plan small.  The driver only reads one count per round to decide whether to
-stop; no vertex or edge passes through it.
+Each round is a handful of joins and aggregations.  Its result is saved in the shared
+checkpoint folder, which cuts the lineage (round k does not replay rounds 1..k-1 after a lost
+executor) and keeps every plan small.  The driver only reads whether a round found anyone,
+or one count; no table of vertices or edges passes through it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,27 +35,45 @@ def shared_movies_edges(graph: Graph) -> DataFrame:
     return edges.join(linking.select("tconst"), "tconst", "left_semi")
 
 
-def distances_from(edges: DataFrame, seed: DataFrame) -> DataFrame:
-    """``nconst`` and ``distance`` of everyone whom links reach from ``seed``, a table of one nconst.
+class LinkSearch:
+    """A breadth-first search for everyone whom links reach from one person.
+
+    Round k finds the movies of the people at distance k that no round found before, and on
+    them the people at distance k + 1.  ``people[k]`` holds the people at distance k and
+    ``links[k]`` the edges of the movies found in round k.  A movie is found only once, so all
+    rounds together save no edge twice.
 
-    Breadth-first search in rounds: the people on the movies of the newest
-    frontier who were not reached before get distance + 1.  ``edges`` are saved already.
+    Tables are saved as Parquet files in the shared folder.  Spark takes their size from the
+    files, so a small one is broadcast and the edges need no shuffle to meet it.
     """
-    reached = seed.select("nconst", F.lit(0).alias("distance")).checkpoint(eager=True)
-    frontier = reached
-    distance = 0
-    while frontier.limit(1).count() > 0:
-        distance += 1
-        movies = edges.join(frontier.select("nconst"), "nconst", "left_semi").select("tconst").distinct()
-        frontier = (
-            edges.join(movies, "tconst", "left_semi")
-            .select("nconst")
-            .distinct()
-            .join(reached.select("nconst"), "nconst", "left_anti")
-            .withColumn("distance", F.lit(distance))
-        ).checkpoint(eager=True)
-        reached = reached.unionByName(frontier).checkpoint(eager=True)
-    return reached
+
+    def __init__(self, graph: Graph, person: str):
+        self.spark = graph.credits.sparkSession
+        self.folder = f"{shared_dir(self.spark)}/links-{uuid.uuid4().hex}"
+        edges = self.save(person_movie_edges(graph.credits), "edges")
+        # Everyone with a credit is a person vertex; this spares a second pass over the credits.
+        seed = graph.names.where(F.col("nconst") == F.lit(person)).join(edges, "nconst", "left_semi")
+        self.people = [self.save(seed.select("nconst"), "people/distance=0")]
+        self.links: list[DataFrame] = []
+        found = None
+        while not self.people[-1].isEmpty():
+            k, newest = len(self.links), self.people[-1]
+            movies = edges.join(newest, "nconst", "left_semi").select("tconst").distinct()
+            # Of the movies found before, only those of the last round have people at distance k.
+            found = self.save(movies if found is None else movies.join(found, "tconst", "left_anti"), f"movies/{k}")
+            self.links.append(self.save(edges.join(found, "tconst", "left_semi"), f"links/{k}"))
+            # They have people at distance k and k + 1 only.
+            farther = self.links[k].select("nconst").distinct().join(newest, "nconst", "left_anti")
+            self.people.append(self.save(farther, f"people/distance={k + 1}"))
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def distances(self) -> DataFrame:
+        """``nconst`` and ``distance`` of everyone reached."""
+        return self.spark.read.schema("nconst STRING, distance INT").parquet(f"{self.folder}/people")
 
 
 def separation_degrees(graph: Graph, seed: str) -> DataFrame:
@@ -62,9 +81,7 @@ def separation_degrees(graph: Graph, seed: str) -> DataFrame:
 
     The seed itself has distance 0; a seed that is not a person gives no rows.
     """
-    shared_dir(graph.people.sparkSession)
-    edges = shared_movies_edges(graph).checkpoint(eager=True)
-    return distances_from(edges, graph.people.where(F.col("nconst") == F.lit(seed)))
+    return LinkSearch(graph, seed).distances()
 
 
 CHAIN_DDL = "step INT, nconst STRING, tconst STRING"
@@ -78,29 +95,31 @@ def connection_chain(graph: Graph, from_person: str, to_person: str | None = Non
     ``to_person`` the chain leads to the farthest person reachable, ties to the smallest id.
     People who aren't connected, or not in the graph, give no rows.
 
-    Distances are taken from the chain's end.  Each step then looks only at the movies of one
-    person, for whoever is one link nearer to the end.
+    One search from the chain's start gives all distances.  Going back from the end, each
+    round's links are cut down to those that lead there; the chain then follows the smallest ids.
     """
-    spark = graph.people.sparkSession
-    shared_dir(spark)
-    edges = shared_movies_edges(graph).checkpoint(eager=True)
-
-    def distances(person: str) -> DataFrame:
-        return distances_from(edges, graph.people.where(F.col("nconst") == F.lit(person)))
-
-    if to_person is None:
-        farthest = distances(from_person).orderBy(F.desc("distance"), "nconst").first()
-        to_person = farthest["nconst"] if farthest else from_person
-    to_end = distances(to_person)
-    start = to_end.where(F.col("nconst") == F.lit(from_person)).first()
-    chain = [(0, from_person, None)] if start else []
-    for left in range(start["distance"] - 1 if start else -1, -1, -1):
-        movies = edges.where(F.col("nconst") == F.lit(chain[-1][1])).select("tconst")
-        nearer = to_end.where(F.col("distance") == left).select("nconst")
-        best = edges.join(movies, "tconst", "left_semi").join(nearer, "nconst").orderBy("nconst", "tconst").first()
-        chain.append((len(chain), best["nconst"], best["tconst"]))
-    steps = spark.createDataFrame(chain, CHAIN_DDL)
-    titled = steps.join(graph.names, "nconst").join(graph.movies.select("tconst", "primaryTitle"), "tconst", "left")
+    search = LinkSearch(graph, from_person)
+    reached = search.distances()
+    ends = reached if to_person is None else reached.where(F.col("nconst") == F.lit(to_person))
+    end = ends.orderBy(F.desc("distance"), "nconst").first()
+    chain = [(0, from_person, None)] if end else []
+    if end and end["distance"]:
+        last = end["distance"]
+        leading = {last: search.save(search.people[last].where(F.col("nconst") == F.lit(end["nconst"])), f"leading/{last}")}
+        hops = {}
+        for k in range(last - 1, -1, -1):
+            movies = search.links[k].join(leading[k + 1], "nconst", "left_semi").select("tconst").distinct()
+            hops[k] = search.save(search.links[k].join(search.save(movies, f"leading_movies/{k}"), "tconst", "left_semi"), f"hops/{k}")
+            leading[k] = search.save(hops[k].select("nconst").distinct().join(search.people[k], "nconst", "left_semi"), f"leading/{k}")
+        for k in range(last):
+            movies = hops[k].where(F.col("nconst") == F.lit(chain[-1][1])).select("tconst")
+            nearer = hops[k].join(movies, "tconst", "left_semi").join(leading[k + 1], "nconst", "left_semi")
+            best = nearer.orderBy("nconst", "tconst").first()
+            chain.append((k + 1, best["nconst"], best["tconst"]))
+    steps = search.spark.createDataFrame(chain, CHAIN_DDL)
+    names = graph.names.where(F.col("nconst").isin([nconst for _, nconst, _ in chain]))
+    movies = graph.movies.where(F.col("tconst").isin([tconst for _, _, tconst in chain if tconst]))
+    titled = steps.join(names, "nconst").join(movies.select("tconst", "primaryTitle"), "tconst", "left")
     return titled.select("step", "nconst", "primaryName", "tconst", "primaryTitle").orderBy("step")
 
 

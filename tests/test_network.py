@@ -3,6 +3,7 @@
 from collections import defaultdict, deque
 
 from reelgraph.operators import network
+from reelgraph.operators.catalog import build_graph
 from reelgraph.plans.catalog_jobs import load_graph
 
 
@@ -72,6 +73,33 @@ def test_chains_are_the_first_of_the_shortest(spark, data_dir):
     assert len(plain_chain(links, start, farthest)) > 2
 
 
+def test_a_chain_takes_one_pass_over_the_credits(spark):
+    # Made-up people p0 to p5 in a row, each sharing a movie with the next.
+    n = 5
+    titles = [(f"t{i}", "movie", f"Title {i}", "2000", "90", "Drama") for i in range(n)]
+    credits = [(f"t{i}", k, f"p{i + k}", "actor", "\\N", "\\N") for i in range(n) for k in (0, 1)]
+    names = [(f"p{i}", f"Name {i}", "actor", "\\N") for i in range(n + 1)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    columns = "tconst STRING, ordering INT, nconst STRING, category STRING, job STRING, characters STRING"
+    graph = build_graph(
+        spark.createDataFrame(titles, "tconst STRING, titleType STRING, primaryTitle STRING, startYear STRING, runtimeMinutes STRING, genres STRING"),
+        spark.createDataFrame([(f"t{i}", 7.0, 5000) for i in range(n)], "tconst STRING, averageRating DOUBLE, numVotes BIGINT"),
+        spark.createDataFrame(credits, columns).mapInArrow(counted, columns),
+        spark.createDataFrame(names, "nconst STRING, primaryName STRING, primaryProfession STRING, knownForTitles STRING"),
+    )
+    rows = network.connection_chain(graph, "p0").collect()
+    assert [(r.step, r.nconst, r.tconst) for r in rows] == [(i, f"p{i}", f"t{i - 1}" if i else None) for i in range(n + 1)]
+    assert read.value == len(credits)
+    search = network.LinkSearch(graph, "p2")
+    assert sum(links.count() for links in search.links) == len(credits)
+
+
 def test_components_match_bfs(spark, data_dir):
     graph = load_graph(spark, str(data_dir / "odd"))
     links = _links(graph)

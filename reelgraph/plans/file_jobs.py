@@ -58,7 +58,7 @@ def union_credit_parts(spark: SparkSession, parts_dir: str) -> DataFrame:
 
 
 def convert_text_dumps(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """Rewrites the tab-separated dumps as CSV and sets malformed lines aside.
+    """Rewrites the tab-separated dumps as gzipped CSV and sets malformed lines aside.
 
     A line with as many fields as the header becomes a CSV row; any other is kept unchanged in
     a quarantine table.  Returns every line as read back from where it went.
@@ -68,7 +68,7 @@ def convert_text_dumps(spark: SparkSession, dump_dir: str) -> DataFrame:
         header, lines = dump_lines(spark, dump_path(dump_dir, name, "tsv"))
         fits = F.size("fields") == len(header)
         path, aside = export_dir(spark, dump_dir, f"converted/{name}"), export_dir(spark, dump_dir, f"malformed_lines/{name}")
-        write_csv(lines.where(fits).select(*[F.col("fields")[i].alias(c) for i, c in enumerate(header)]), path, quote_all=True)
+        write_csv(lines.where(fits).select(*[F.col("fields")[i].alias(c) for i, c in enumerate(header)]), path, quote_all=True, compressed=True)
         lines.where(~fits).select("line").write.mode("overwrite").parquet(aside)
         columns = ", ".join(f"`{c}` STRING" for c in header)
         rows = scan_csv(spark, path, columns, line_breaks=False)

@@ -1,9 +1,10 @@
 """CSV text keeps every value and row; numbered parts are contiguous."""
 
 from collections import Counter
+from pathlib import Path
 
 from reelgraph.plans.catalog_jobs import DUMPS, load_graph
-from reelgraph.plans.file_jobs import convert_text_dumps, graph_import_files
+from reelgraph.plans.file_jobs import convert_text_dumps, export_dir, graph_import_files
 from reelgraph.sources.csv_files import scan_csv, write_csv
 from reelgraph.sources.exports import export_dump_csv, split_parts
 
@@ -73,6 +74,18 @@ def test_no_line_of_a_text_dump_is_lost(spark, tmp_path):
     assert Counter((r.dump, r.status, tuple(r.fields)) for r in got) == want
 
 
+def test_converted_dumps_take_less_space_than_the_text(spark, tmp_path):
+    lines = [f"t{i}\tMade-up title {i % 50}\t{i % 7}" for i in range(5000)]
+    for name in DUMPS:
+        (tmp_path / f"{name}.tsv").write_text("\n".join(["id\ttitle\tn", *lines]) + "\n")
+    assert convert_text_dumps(spark, str(tmp_path)).where("status = 'written'").count() == len(DUMPS) * len(lines)
+    for name in DUMPS:
+        folder = Path(export_dir(spark, str(tmp_path), f"converted/{name}").removeprefix("file:"))
+        written = sum(f.stat().st_size for f in folder.glob("part-*"))
+        assert 0 < written < (tmp_path / f"{name}.tsv").stat().st_size / 2
+        assert Counter(r.id for r in scan_csv(spark, str(folder), "id STRING, title STRING, n STRING").collect()) == Counter(x.split("\t")[0] for x in lines)
+
+
 def test_all_years_are_imported_on_request(spark, data_dir):
     folder = str(data_dir / "odd")
     files = Counter(r.file for r in graph_import_files(spark, folder, min_year=None).collect())
